@@ -1,0 +1,35 @@
+"""DuckDB statements that state what some jobs return, over views named after the input tables.
+
+They are written independently of the Spark plans (row-at-a-time key
+arithmetic, window counts) and serve as reference answers in tests.
+"""
+
+
+def _zkey_sql(depth: int, x: str = "x", y: str = "y", z: str = "z") -> str:
+    """DuckDB expression for the depth-``depth`` Z-order key (two's-complement bits)."""
+    if depth == 0:
+        return "''"
+
+    def g(c: str) -> str:
+        return f"CAST(trunc({c} * {float(2 ** depth)}) AS BIGINT)"
+
+    return (
+        "array_to_string(list_transform(range(1, %d), i -> "
+        "(((%s >> (%d - i)) & 1) + 2 * ((%s >> (%d - i)) & 1) + 4 * ((%s >> (%d - i)) & 1))::VARCHAR), '')"
+        % (depth + 1, g(x), depth, g(y), depth, g(z), depth)
+    )
+
+
+POSITIONS = """
+positions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq) AS _r FROM point_feed
+    WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
+  ) WHERE _r = 1
+)"""
+
+# Positions per occupied depth-6 cell.
+CELL_COUNTS = f"""
+WITH {POSITIONS.strip()}
+SELECT {_zkey_sql(6)} AS cell, count(*) AS n FROM positions GROUP BY 1
+"""
