@@ -17,7 +17,7 @@ All expressions are JVM-side and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Deepest supported level: grid coordinates must fit comfortably in a long.
@@ -75,11 +75,13 @@ def _bit(g: Column, pos) -> Column:
 
 
 def zkey(x="x", y="y", z="z", depth=6) -> Column:
-    """Z-order key of depth ``depth`` (an int, or an integer column per row).
+    """Z-order key of depth ``depth`` as a single column expression, digit by digit.
 
     Digit ``i`` (1-based) is ``bx + 2*by + 4*bz`` where ``bx`` is bit
     ``depth - i`` of ``trunc(x * 2^depth)`` read as a 64-bit two's complement
-    integer, likewise for y and z. Depth 0 gives ``''``.
+    integer, likewise for y and z. Depth 0 gives ``''``. ``depth`` is an int
+    or an integer column. For data-sized inputs prefer ``add_zkey``, whose
+    generated code stays small at any depth.
     """
     x, y, z = _col(x), _col(y), _col(z)
     if isinstance(depth, int):
@@ -91,8 +93,7 @@ def zkey(x="x", y="y", z="z", depth=6) -> Column:
         digits = []
         for i in range(1, depth + 1):
             pos = depth - i
-            d = _bit(gx, pos) + _bit(gy, pos) * 2 + _bit(gz, pos) * 4
-            digits.append(d.cast("string"))
+            digits.append((_bit(gx, pos) + _bit(gy, pos) * 2 + _bit(gz, pos) * 4).cast("string"))
         return F.concat(*digits)
     depth = _col(depth).cast("int")
     gx, gy, gz = _grid(x, depth), _grid(y, depth), _grid(z, depth)
@@ -105,6 +106,73 @@ def zkey(x="x", y="y", z="z", depth=6) -> Column:
     return F.when(depth.isNotNull(), F.concat_ws("", *digits))
 
 
+# Bit spreading ("part1by2") of a 21-bit integer so that three of them
+# interleave into one 63-bit Morton code: (shift, mask) steps.
+_SPREAD = (
+    (32, 0x1F00000000FFFF),
+    (16, 0x1F0000FF0000FF),
+    (8, 0x100F00F00F00F00F),
+    (4, 0x10C30C30C30C30C3),
+    (2, 0x1249249249249249),
+)
+_HALF = 21  # octal digits per 63-bit Morton code
+
+
+def _mask(n) -> Column:
+    """(2^n - 1) as a long; ``n`` an int or an integer column (0..21)."""
+    if isinstance(n, int):
+        return F.lit((1 << n) - 1)
+    return F.pow(F.lit(2.0), n).cast("long") - F.lit(1)
+
+
+def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bool = False) -> DataFrame:
+    """Add column ``out``: the Z-order key of depth ``depth`` (an int, or the
+    name of an integer column giving each row's depth, 0..30).
+
+    Same digits as ``zkey`` (with ``absolute=True``, of ``abs`` of each
+    coordinate, which is the refinement key). The key is the Morton code of
+    the three grid coordinates written in octal: bits are spread with fixed
+    shift-and-mask steps, 21 digits per 63-bit code and two codes for deeper
+    keys. Each step is its own projection, so the generated code stays small
+    and JIT-compiled at any depth.
+    """
+    cols = df.columns
+    var = not isinstance(depth, int)
+    if not var and not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be in 0..{MAX_DEPTH}, got {depth}")
+    if not var and depth == 0:
+        return df.withColumn(out, F.lit(""))
+    d = F.col(depth).cast("int") if var else depth
+    coords = {"x": _col(x), "y": _col(y), "z": _col(z)}
+    step = df
+    for a, c in coords.items():
+        c = F.abs(c) if absolute else c
+        step = step.withColumn(f"__g{a}", _grid(c, d))
+    if var:
+        halves = [(0, F.least(d, F.lit(_HALF))), (_HALF, F.greatest(d - F.lit(_HALF), F.lit(0)))]
+    else:
+        halves = [(0, min(d, _HALF))] + ([(_HALF, d - _HALF)] if d > _HALF else [])
+    parts = []
+    for h, (shift, n) in enumerate(halves):
+        for a in "xyz":
+            step = step.withColumn(f"__v{a}{h}", F.shiftright(F.col(f"__g{a}"), shift).bitwiseAND(_mask(n)))
+        for sh, m in _SPREAD:
+            for a in "xyz":
+                v = F.col(f"__v{a}{h}")
+                step = step.withColumn(f"__v{a}{h}", F.shiftleft(v, sh).bitwiseOR(v).bitwiseAND(F.lit(m)))
+        code = (
+            F.col(f"__vx{h}")
+            .bitwiseOR(F.shiftleft(F.col(f"__vy{h}"), 1))
+            .bitwiseOR(F.shiftleft(F.col(f"__vz{h}"), 2))
+        )
+        width = n if var else F.lit(n)
+        parts.append(F.lpad(F.conv(code.cast("string"), 10, 8), width, "0"))
+    key = parts[0] if len(parts) == 1 else F.concat(parts[1], parts[0])
+    if var:
+        key = F.when(d > 0, key).when(d == 0, F.lit(""))
+    return step.select(*[F.col(c) for c in cols if c != out], key.alias(out))
+
+
 def child_digit(x="x", y="y", z="z", level=1) -> Column:
     """Digit of level ``level`` (1-based) by refinement: parity of ``trunc(c * 2^level)`` per axis.
 
@@ -124,7 +192,8 @@ def child_digit(x="x", y="y", z="z", level=1) -> Column:
 def parity_key(x="x", y="y", z="z", depth=6) -> Column:
     """Refinement key of depth ``depth``: digits ``child_digit(1) .. child_digit(depth)``.
 
-    Equal to ``zkey(abs(x), abs(y), abs(z), depth)``, which is how it is computed.
+    Equal to ``zkey(abs(x), abs(y), abs(z), depth)``, which is how it is
+    computed (``add_zkey(..., absolute=True)`` on data-sized inputs).
     """
     return zkey(F.abs(_col(x)), F.abs(_col(y)), F.abs(_col(z)), depth)
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import MAX_DEPTH, all_finite, cell_parent, child_digit, zkey
+from octaspace.functions.keys import MAX_DEPTH, add_zkey, all_finite, cell_parent, child_digit
 
 
 def assign_cells(points: DataFrame, depth: int = 6, cell: str = "cell") -> DataFrame:
     """Label every point with its Z-order cell key at a fixed depth (0 gives the root '')."""
-    return points.withColumn(cell, zkey("x", "y", "z", depth))
+    return add_zkey(points, cell, depth)
 
 
 def refine_cells(index: DataFrame, cube: str = "cube", child: str = "child") -> DataFrame:

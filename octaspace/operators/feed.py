@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import all_finite, finite, zkey
+from octaspace.functions.keys import add_zkey, all_finite, finite
 from octaspace.sources.tables import bad_reason, records, usable
 
 HOUR_US = 3_600_000_000
@@ -32,7 +32,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
 def outside_unit_cube(points: DataFrame, depth: int = 6) -> DataFrame:
     """Positions with a coordinate < 0 or >= 1, with the key they get by wrapping."""
     out = (F.col("x") < 0) | (F.col("x") >= 1) | (F.col("y") < 0) | (F.col("y") >= 1) | (F.col("z") < 0) | (F.col("z") >= 1)
-    return points.where(out).select("seq", "id", "x", "y", "z", zkey("x", "y", "z", depth).alias("cell"))
+    return add_zkey(points.where(out).select("seq", "id", "x", "y", "z"), "cell", depth)
 
 
 def count_points(feed: DataFrame) -> DataFrame:
@@ -102,10 +102,10 @@ def narrowed(feed: DataFrame) -> DataFrame:
 
 def narrowing_changes(points: DataFrame, depth: int = 10) -> DataFrame:
     """Positions whose depth-``depth`` key changes when coordinates are stored as float."""
-    wide = zkey("x", "y", "z", depth)
-    thin = zkey(*[F.col(a).cast("float").cast("double") for a in "xyz"], depth=depth)
-    keyed = points.select("seq", "id", wide.alias("cell_double"), thin.alias("cell_float"))
-    return keyed.where(F.col("cell_double") != F.col("cell_float"))
+    keyed = points.select("seq", "id", "x", "y", "z", *[F.col(a).cast("float").cast("double").alias(f"_n{a}") for a in "xyz"])
+    keyed = add_zkey(keyed, "cell_double", depth)
+    keyed = add_zkey(keyed, "cell_float", depth, "_nx", "_ny", "_nz")
+    return keyed.where(F.col("cell_double") != F.col("cell_float")).select("seq", "id", "cell_double", "cell_float")
 
 
 def coincident(points: DataFrame, capacity: int = 1000) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import zkey
+from octaspace.functions.keys import add_zkey
 
 
 def cell_counts(points: DataFrame, depth: int = 6) -> DataFrame:
     """Positions per occupied cell at ``depth``: (cell, n)."""
-    keyed = points.select(zkey("x", "y", "z", depth).alias("cell"))
+    keyed = add_zkey(points.select("x", "y", "z"), "cell", depth)
     return keyed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -45,7 +45,7 @@ def attach_cell_counts(points: DataFrame, depth: int = 6) -> DataFrame:
     partition): adaptive execution broadcasts it when small and splits
     skewed keys otherwise.
     """
-    keyed = points.withColumn("cell", zkey("x", "y", "z", depth))
+    keyed = add_zkey(points, "cell", depth)
     counts = keyed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     return keyed.join(counts, "cell")
 
@@ -68,7 +68,7 @@ def top_cells(points: DataFrame, depth: int = 8, k: int = 20) -> DataFrame:
 
 def distinct_particles_per_cell(points: DataFrame, depth: int = 6) -> DataFrame:
     """Per cell: positions and distinct particle ids (a two-level aggregation)."""
-    keyed = points.select(zkey("x", "y", "z", depth).alias("cell"), "id")
+    keyed = add_zkey(points.select("x", "y", "z", "id"), "cell", depth).select("cell", "id")
     per_id = keyed.groupBy("cell", "id").agg(F.count(F.lit(1)).alias("c"))
     return per_id.groupBy("cell").agg(F.sum("c").cast("long").alias("positions"), F.count(F.lit(1)).alias("particles"))
 
@@ -82,5 +82,7 @@ def hour_start(ts: str = "observed_at"):
 
 def hourly_cell_counts(points: DataFrame, depth: int = 3) -> DataFrame:
     """Positions per (UTC hour of observation, cell)."""
-    keyed = points.select(hour_start("observed_at").alias("window_start"), zkey("x", "y", "z", depth).alias("cell"))
+    keyed = add_zkey(points.select("x", "y", "z", "observed_at"), "cell", depth).select(
+        hour_start("observed_at").alias("window_start"), "cell"
+    )
     return keyed.groupBy("window_start", "cell").agg(F.count(F.lit(1)).alias("n"))

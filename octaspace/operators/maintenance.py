@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import finite, zkey
+from octaspace.functions.keys import add_zkey, finite
 
 
 def _candidates(store: DataFrame, points: DataFrame) -> DataFrame:
@@ -61,10 +61,13 @@ def verify_index(index: DataFrame, store: DataFrame) -> DataFrame:
     moved = ~(F.col("x").eqNullSafe(F.col("sx")) & F.col("y").eqNullSafe(F.col("sy")) & F.col("z").eqNullSafe(F.col("sz")))
     xd, yd, zd = (F.col(a).cast("double") for a in "xyz")
     checkable = finite(xd) & finite(yd) & finite(zd) & (xd >= 0) & (yd >= 0) & (zd >= 0)
-    own = zkey(
-        F.when(checkable, xd), F.when(checkable, yd), F.when(checkable, zd), F.length("cube")
+    j = j.select(
+        "*",
+        F.when(checkable, F.length("cube")).alias("_len"),
+        *[F.when(checkable, c).alias(f"_w{a}") for a, c in zip("xyz", (xd, yd, zd))],
     )
-    wrong = checkable & (F.col("cube") != own)
+    j = add_zkey(j, "_own", "_len", "_wx", "_wy", "_wz")
+    wrong = F.col("_len").isNotNull() & (F.col("cube") != F.col("_own"))
     problem = (
         F.when(F.col("_in").isNull(), F.lit("missing_particle"))
         .when(F.col("_rows") > 1, F.lit("duplicate_id"))

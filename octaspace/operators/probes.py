@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import MAX_DEPTH, all_finite, zkey
+from octaspace.functions.keys import MAX_DEPTH, add_zkey, all_finite
 
 
 def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame:
@@ -24,7 +24,7 @@ def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame
         return probes.select("probe_id", F.lit(None).cast("string").alias(cube), F.lit(None).cast("long").alias("n"))
     ok = probes.where(all_finite("x", "y", "z"))
     cand = ok.select("probe_id", "x", "y", "z", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("_len"))
-    cand = cand.select("probe_id", "_len", zkey("x", "y", "z", F.col("_len")).alias(cube))
+    cand = add_zkey(cand, cube, "_len").select("probe_id", "_len", cube)
     hits = cand.join(cells.select(cube, "_len", "n"), [cube, "_len"])
     best = hits.groupBy("probe_id").agg(F.max_by(F.struct(cube, "n"), F.col("_len")).alias("b"))
     return probes.select("probe_id").join(best, "probe_id", "left").select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import zkey
+from octaspace.functions.keys import add_zkey
 
 # Width of the time chunks a trajectory is cut into (microseconds).
 CHUNK_US = 3_600_000_000
@@ -49,8 +49,8 @@ def busiest(points: DataFrame, k: int = 10) -> DataFrame:
 def _chunked_runs(points: DataFrame, depth: int, chunk_us: int) -> DataFrame:
     """Readings with cell, chunk, local run number and the stitched global visit number."""
     t = F.unix_micros(F.col("observed_at"))
-    keyed = points.select(
-        "id", "seq", "observed_at", zkey("x", "y", "z", depth).alias("cell"), F.floor(t / F.lit(chunk_us)).alias("chunk")
+    keyed = add_zkey(points.select("id", "seq", "observed_at", "x", "y", "z"), "cell", depth).select(
+        "id", "seq", "observed_at", "cell", F.floor(t / F.lit(chunk_us)).alias("chunk")
     )
     local = Window.partitionBy("id", "chunk").orderBy("observed_at", "seq")
     prev = F.lag("cell").over(local)

@@ -19,7 +19,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import all_finite, zkey
+from octaspace.functions.keys import add_zkey, all_finite
 from octaspace.operators import builders
 from octaspace.session import storage_dir
 from octaspace.sources.schemas import FEED_SCHEMA
@@ -81,13 +81,8 @@ def stream_cell_counts(spark: SparkSession, landing_dir: str, depth: int = 6, gl
     """Running positions per depth-``depth`` cell; each micro-batch publishes the full counts."""
     root = _root(spark, f"cell_counts_d{depth}", landing_dir)
     src = feed_stream(spark, landing_dir, glob, files_per_batch)
-    counts = (
-        src.where(all_finite("x", "y", "z"))
-        .dropDuplicates(["seq"])
-        .select(zkey("x", "y", "z", depth).alias("cell"))
-        .groupBy("cell")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    kept = src.where(all_finite("x", "y", "z")).dropDuplicates(["seq"]).select("x", "y", "z")
+    counts = add_zkey(kept, "cell", depth).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         publish(batch, root, "counts")
@@ -150,7 +145,7 @@ def stream_windowed_cell_counts(
     root = _root(spark, f"windowed_d{depth}", landing_dir)
     src = feed_stream(spark, landing_dir, glob, files_per_batch).where(all_finite("x", "y", "z"))
     src = src.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["seq"])
-    counts = src.groupBy(F.window("observed_at", window).alias("w"), zkey("x", "y", "z", depth).alias("cell")).agg(
+    counts = add_zkey(src, "cell", depth).groupBy(F.window("observed_at", window).alias("w"), "cell").agg(
         F.count(F.lit(1)).alias("n")
     )
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cell", "n")

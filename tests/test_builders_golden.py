@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import parity_key, zkey
+from octaspace.functions.keys import add_zkey, parity_key, zkey
 from octaspace.operators.builders import index_adaptive, index_bottom_up, index_bounded
 
 # Ten points, capacity 2: every builder gives a different answer.
@@ -99,3 +99,29 @@ def test_bad_parameters(golden):
         index_bounded(golden, 2, 31)
     with pytest.raises(ValueError):
         index_bottom_up(golden, 2, -1)
+
+
+def test_zkey_matches_digit_rule(spark):
+    """The interleaved key equals the digit-by-digit rule at every depth, negatives and wraps included."""
+    import random
+
+    rnd = random.Random(7)
+    vals = [0.0, 0.5, 0.25, 0.999999, 1.0, 1.3, -0.1, -0.3, -1e-9, 0.1234567891234]
+    rows = [(rnd.choice(vals + [rnd.uniform(-1.5, 1.5)]), rnd.uniform(-1.5, 1.5), rnd.random()) for _ in range(60)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+
+    def rule(x, y, z, d):
+        import math
+
+        g = [int(math.trunc(c * 2**d)) for c in (x, y, z)]
+        return "".join(str(((g[0] >> (d - i)) & 1) + 2 * ((g[1] >> (d - i)) & 1) + 4 * ((g[2] >> (d - i)) & 1)) for i in range(1, d + 1))
+
+    for d in (0, 1, 2, 5, 10, 21, 22, 30):
+        keyed = df.select("x", "y", "z", zkey("x", "y", "z", d).alias("a"), zkey("x", "y", "z", F.lit(d)).alias("b"))
+        keyed = add_zkey(keyed.withColumn("d", F.lit(d)), "c", d)
+        keyed = add_zkey(keyed, "e", "d")
+        keyed = add_zkey(keyed, "f", d, absolute=True)
+        for r in keyed.collect():
+            want = rule(r["x"], r["y"], r["z"], d)
+            assert r["a"] == want and r["b"] == want and r["c"] == want and r["e"] == want, (d, r)
+            assert r["f"] == rule(abs(r["x"]), abs(r["y"]), abs(r["z"]), d), (d, r)
