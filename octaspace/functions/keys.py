@@ -144,22 +144,23 @@ def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bo
         return df.withColumn(out, F.lit(""))
     d = F.col(depth).cast("int") if var else depth
     coords = {"x": _col(x), "y": _col(y), "z": _col(z)}
-    step = df
-    for a, c in coords.items():
-        c = F.abs(c) if absolute else c
-        step = step.withColumn(f"__g{a}", _grid(c, d))
+    step = df.withColumns({f"__g{a}": _grid(F.abs(c) if absolute else c, d) for a, c in coords.items()})
     if var:
         halves = [(0, F.least(d, F.lit(_HALF))), (_HALF, F.greatest(d - F.lit(_HALF), F.lit(0)))]
     else:
         halves = [(0, min(d, _HALF))] + ([(_HALF, d - _HALF)] if d > _HALF else [])
     parts = []
     for h, (shift, n) in enumerate(halves):
-        for a in "xyz":
-            step = step.withColumn(f"__v{a}{h}", F.shiftright(F.col(f"__g{a}"), shift).bitwiseAND(_mask(n)))
+        step = step.withColumns(
+            {f"__v{a}{h}": F.shiftright(F.col(f"__g{a}"), shift).bitwiseAND(_mask(n)) for a in "xyz"}
+        )
         for sh, m in _SPREAD:
-            for a in "xyz":
-                v = F.col(f"__v{a}{h}")
-                step = step.withColumn(f"__v{a}{h}", F.shiftleft(v, sh).bitwiseOR(v).bitwiseAND(F.lit(m)))
+            step = step.withColumns(
+                {
+                    f"__v{a}{h}": F.shiftleft(F.col(f"__v{a}{h}"), sh).bitwiseOR(F.col(f"__v{a}{h}")).bitwiseAND(F.lit(m))
+                    for a in "xyz"
+                }
+            )
         code = (
             F.col(f"__vx{h}")
             .bitwiseOR(F.shiftleft(F.col(f"__vy{h}"), 1))
