@@ -349,3 +349,137 @@ SELECT CASE WHEN kk = 0 THEN '' ELSE substr(k, 1, kk) || {digit_sql('kk + 1')}::
 INDEX_BOUNDED = bounded_sql()
 INDEX_ADAPTIVE = adaptive_sql()
 INDEX_BOTTOM_UP = bottom_up_sql()
+
+
+def grouped_builder_sql(points: str, strategy: str, row_key: str = "id", groups: tuple = ()) -> str:
+    """Index of CTE ``pts`` (columns: groups, row key, x, y, z, m = capacity, lv = depth bound)
+    with one of the three strategies; returns groups, row key and ``cell``."""
+    g = list(groups)
+    part = ", ".join(g + ["substr(k, 1, d)"])
+    sel = ", ".join(g + [row_key])
+    if strategy == "bottom_up":
+        key, levels = zkey_sql("lv"), "d BETWEEN 1 AND lv"
+        cell = f"CASE WHEN kk = 0 THEN '' ELSE substr(k, 1, kk) || {digit_sql('kk + 1')}::VARCHAR END"
+    else:
+        bound = "lv" if strategy == "bounded" else "30"
+        key, levels = parity_key_sql(bound), f"d < {bound}"
+        cell = "substr(k, 1, kk)"
+    return f"""WITH {points},
+keyed AS (SELECT *, {key} AS k FROM pts),
+counted AS (SELECT {sel}, m, count(*) OVER (PARTITION BY {part}) AS n
+  FROM keyed, range(0, 31) t(d) WHERE {levels}),
+dep AS (SELECT {sel}, count(*) FILTER (WHERE n > m) AS kk FROM counted GROUP BY ALL),
+j AS (SELECT keyed.*, coalesce(dep.kk, 0) AS kk FROM keyed LEFT JOIN dep USING ({sel}))
+SELECT {sel}, {cell} AS cell FROM j"""
+
+
+def _store_pts(m: str = "1000", lv: str | None = None) -> str:
+    lv = lv or _octal_digits("count(*) OVER ()")
+    return f"""pts AS (
+  SELECT id, x::DOUBLE AS x, y::DOUBLE AS y, z::DOUBLE AS z, {m} AS m, {lv} AS lv
+  FROM particle_store WHERE {FINITE})"""
+
+
+def _shape_sql(index_cte: str, keys: str, cap: str) -> str:
+    return f"""cells AS (SELECT {keys}, cell, count(*) AS occ, any_value({cap}) AS cap FROM {index_cte} GROUP BY ALL)
+SELECT {keys}, sum(occ)::BIGINT AS points, count(*) AS cells, min(length(cell))::INTEGER AS depth_min,
+  max(length(cell))::INTEGER AS depth_max, sum(length(cell) * occ) / sum(occ) AS depth_mean,
+  max(occ) AS largest_cell, count(*) FILTER (WHERE occ > cap) AS overfull_cells,
+  coalesce(sum(occ) FILTER (WHERE cell = ''), 0)::BIGINT AS root_rows FROM cells GROUP BY ALL"""
+
+
+# Bottom-up rebuild of the stored index, depth bound from the point count.
+REBUILD_CELL_INDEX = f"""WITH b AS ({grouped_builder_sql(_store_pts(), 'bottom_up')})
+SELECT b.cell AS cube, b.id, s.x, s.y, s.z FROM b JOIN particle_store s USING (id)"""
+
+# Bottom-up index of every usable reading, keyed by seq.
+INDEX_TRAJECTORY_POSITIONS = f"""WITH {POSITIONS},
+b AS ({grouped_builder_sql(f"pts AS (SELECT seq, id, x, y, z, 1000 AS m, {_octal_digits('count(*) OVER ()')} AS lv FROM positions)", 'bottom_up', row_key='seq')})
+SELECT b.seq, p.id, b.cell AS cube FROM b JOIN positions p USING (seq)"""
+
+_THREE = " UNION ALL ".join(
+    f"SELECT '{s}' AS strategy, id, cell, 1000 AS m FROM ({grouped_builder_sql(_store_pts(), s)})"
+    for s in ("adaptive", "bounded", "bottom_up")
+)
+
+# Shapes of the three indexes of the stored points.
+COMPARE_STRATEGIES = f"""WITH idx AS ({_THREE}),
+{_shape_sql('idx', 'strategy', 'm')}"""
+
+# Stored points filed differently by the three builders.
+STRATEGY_DISAGREEMENTS = f"""WITH idx AS ({_THREE}),
+w AS (SELECT id, max(cell) FILTER (WHERE strategy = 'adaptive') AS adaptive,
+  max(cell) FILTER (WHERE strategy = 'bounded') AS bounded, max(cell) FILTER (WHERE strategy = 'bottom_up') AS bottom_up
+  FROM idx GROUP BY id)
+SELECT * FROM w WHERE NOT (adaptive = bounded AND bounded = bottom_up)"""
+
+_SWEEP_PTS = f"""pts AS (
+  SELECT c AS m, id, x::DOUBLE AS x, y::DOUBLE AS y, z::DOUBLE AS z,
+    {_octal_digits('count(*) OVER (PARTITION BY c)')} AS lv
+  FROM particle_store, (SELECT unnest([50, 200, 1000, 5000]) AS c) WHERE {FINITE})"""
+
+# Index shapes of the three builders at capacities 50, 200, 1000 and 5000.
+CAPACITY_SWEEP = "WITH idx AS (" + " UNION ALL ".join(
+    f"SELECT '{s}' AS strategy, m, id, cell FROM ({grouped_builder_sql(_SWEEP_PTS, s, groups=('m',))})"
+    for s in ("adaptive", "bounded", "bottom_up")
+) + """),
+cells AS (SELECT strategy, m, cell, count(*) AS occ FROM idx GROUP BY ALL)
+SELECT strategy, m::INTEGER AS max_node_size, count(*) AS cells, max(length(cell))::INTEGER AS depth_max,
+  max(occ) AS largest_cell, count(*) FILTER (WHERE occ > m) AS overfull_cells FROM cells GROUP BY ALL"""
+
+# Bottom-up index shape per registered run of the feed.
+PER_RUN_INDEX_STATS = f"""WITH {POSITIONS},
+b AS ({grouped_builder_sql(f"pts AS (SELECT run_id, seq, x, y, z, 1000 AS m, {_octal_digits('count(*) OVER (PARTITION BY run_id)')} AS lv FROM positions WHERE run_id IN (SELECT run_id FROM runs))", 'bottom_up', row_key='seq', groups=('run_id',))}),
+cells AS (SELECT run_id, cell, count(*) AS occ FROM b GROUP BY ALL)
+SELECT run_id, sum(occ)::BIGINT AS points, count(*) AS cells, sum(length(cell) * occ) / sum(occ) AS depth_mean,
+  max(length(cell))::INTEGER AS depth_max, max(occ) AS largest_cell,
+  coalesce(sum(occ) FILTER (WHERE cell = ''), 0)::BIGINT AS root_rows FROM cells GROUP BY run_id"""
+
+_REQUEST_PTS = f"""{POSITIONS},
+v AS ({VALIDATE_INDEX_REQUESTS.replace('SELECT request_id, strategy, max_node_size, max_levels, reason IS NULL AS valid, reason FROM v', 'SELECT v.*, q.run_id FROM v JOIN index_requests q USING (request_id) WHERE reason IS NULL')}),
+rp AS (SELECT v.request_id, v.strategy, v.max_node_size AS m, v.max_levels AS given, p.seq, p.x, p.y, p.z
+  FROM v JOIN positions p ON v.run_id IS NULL OR p.run_id = v.run_id),
+pts AS (SELECT *, coalesce(given, {_octal_digits('count(*) OVER (PARTITION BY request_id)')}) AS lv FROM rp)"""
+
+
+def _request_builder(strategy: str) -> str:
+    src = _REQUEST_PTS.replace("FROM rp)", f"FROM rp WHERE strategy = '{strategy}')")
+    return grouped_builder_sql(src, strategy, row_key="seq", groups=("request_id",))
+
+
+# Cell counts of every valid index request's index.
+RUN_INDEX_REQUESTS = "WITH idx AS (" + " UNION ALL ".join(
+    f"SELECT request_id, cell FROM ({_request_builder(s)})" for s in ("adaptive", "bounded", "bottom_up")
+) + """)
+SELECT request_id, cell, count(*) AS n FROM idx GROUP BY ALL"""
+
+# Particles whose cell differs between the stored index and a bottom-up rebuild.
+INDEX_CHANGES = f"""WITH b AS ({grouped_builder_sql(_store_pts(), 'bottom_up')}),
+o AS (SELECT id, list_sort(list(DISTINCT cube)) AS old_cubes FROM cell_index GROUP BY id),
+j AS (SELECT coalesce(o.id, b.id) AS id, coalesce(o.old_cubes, []::VARCHAR[]) AS old_cubes, b.cell AS new_cube
+  FROM o FULL OUTER JOIN b ON o.id = b.id)
+SELECT * FROM j WHERE NOT (new_cube IS NOT NULL AND len(old_cubes) = 1 AND old_cubes[1] = new_cube)"""
+
+# Bottom-up index of the merged particle table.
+INCREMENTAL_INDEX_UPDATE = f"""WITH {_CANDIDATES},
+merged AS (SELECT id, x, y, z FROM ranked WHERE r = 1),
+b AS ({grouped_builder_sql(f"pts AS (SELECT id, x::DOUBLE AS x, y::DOUBLE AS y, z::DOUBLE AS z, 1000 AS m, {_octal_digits('count(*) OVER ()')} AS lv FROM merged WHERE {FINITE})", 'bottom_up')})
+SELECT b.id, b.cell AS cube, m.x, m.y, m.z FROM b JOIN merged m USING (id)"""
+
+# The stored index with one row per (cube, id).
+WRITE_INDEX = """SELECT DISTINCT cube, id, x, y, z FROM cell_index"""
+
+# Clean positions with all feed columns.
+INGEST_POINT_FEED = f"""WITH {POSITIONS}
+SELECT id, x, y, z, run_id, observed_at, received_at, seq, remark FROM positions"""
+
+STREAM_INGEST_POINT_FEED = INGEST_POINT_FEED
+STREAM_CELL_COUNTS = CELL_COUNTS
+STREAM_LATEST_POSITIONS = LATEST_POSITIONS
+
+# Bottom-up index (capacity 1000, depth 10) of every particle's latest position.
+STREAM_INDEX_REFRESH = f"""WITH {POSITIONS},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, seq DESC) AS r
+  FROM positions) WHERE r = 1),
+b AS ({grouped_builder_sql("pts AS (SELECT id, x, y, z, 1000 AS m, 10 AS lv FROM latest)", 'bottom_up')})
+SELECT id, cell AS cube FROM b"""
