@@ -56,9 +56,11 @@ def scan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select("id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
 
 
-def _all_strategies(points: DataFrame, capacity, max_levels, groups=()) -> DataFrame:
+def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), group_count=None) -> DataFrame:
     parts = [
-        builders.build_index(points, s, capacity, max_levels, groups).withColumn("strategy", F.lit(s))
+        builders.build_index(points, s, capacity, max_levels, groups, group_count=group_count).withColumn(
+            "strategy", F.lit(s)
+        )
         for s in STRATEGIES
     ]
     out = parts[0]
@@ -108,7 +110,7 @@ def capacity_sweep(spark: SparkSession, tables_dir: str, capacities=SWEEP_CAPACI
     bound = depth_bound(pts)
     caps = F.array(*[F.lit(int(c)) for c in capacities])
     swept = pts.select("id", "x", "y", "z", F.explode(caps).alias("max_node_size"))
-    idx = _all_strategies(swept, "max_node_size", bound, groups=["max_node_size"])
+    idx = _all_strategies(swept, "max_node_size", bound, groups=["max_node_size"], group_count=len(capacities))
     shapes = stats.index_shape(idx, "max_node_size", keys=["strategy", "max_node_size"])
     return shapes.select(
         "strategy", F.col("max_node_size").cast("int"), "cells", "depth_max", "largest_cell", "overfull_cells"
