@@ -56,17 +56,22 @@ def scan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select("id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
 
 
-def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), group_count=None) -> DataFrame:
-    parts = [
-        builders.build_index(points, s, capacity, max_levels, groups, group_count=group_count).withColumn(
-            "strategy", F.lit(s)
-        )
-        for s in STRATEGIES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _top_down_rows(points: DataFrame, capacity, max_levels, groups=(), group_count=None) -> DataFrame:
+    """Adaptive and bounded cells from one pass, as one row per (point, strategy)."""
+    top = builders.index_adaptive_and_bounded(points, capacity, max_levels, groups, group_count=group_count)
+    tagged = F.array(
+        *[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("cell")) for s in ("adaptive", "bounded")]
+    )
+    return top.select(*points.columns, F.inline(tagged))
+
+
+def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), group_count=None, bottom=None) -> DataFrame:
+    """All three indexes of ``points`` tagged by strategy: adaptive and bounded
+    share one pass; ``bottom`` is an already built bottom-up index, if any."""
+    if bottom is None:
+        bottom = builders.index_bottom_up(points, capacity, max_levels, groups, group_count=group_count)
+    bottom = bottom.select(*points.columns, "cell", F.lit("bottom_up").alias("strategy"))
+    return _top_down_rows(points, capacity, max_levels, groups, group_count).unionByName(bottom)
 
 
 def compare_strategies(spark: SparkSession, tables_dir: str, capacity: int = 1000, store: bool = True) -> DataFrame:
@@ -77,10 +82,13 @@ def compare_strategies(spark: SparkSession, tables_dir: str, capacity: int = 100
     """
     pts = stored_points(spark, tables_dir)
     bound = depth_bound(pts)
+    bottom = builders.index_bottom_up(pts, capacity, bound)
     if store:
-        bottom = builders.index_bottom_up(pts, capacity, bound).select(F.col("cell").alias("cube"), "id", "x", "y", "z")
-        store_index(spark, bottom.select("cube", "id", *[F.col(a).cast("float").alias(a) for a in "xyz"]), storage_dir(spark))
-    shapes = stats.index_shape(_all_strategies(pts, capacity, bound), capacity, keys=["strategy"])
+        # Build the bottom-up index once: store it and compare the stored copy.
+        out = bottom.select(F.col("cell").alias("cube"), "id", *[F.col(a).cast("float").alias(a) for a in "xyz"])
+        stored = store_index(spark, out, storage_dir(spark))
+        bottom = stored.select(F.col("cube").alias("cell"), "id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
+    shapes = stats.index_shape(_all_strategies(pts, capacity, bound, bottom=bottom), capacity, keys=["strategy"])
     return shapes.select(
         "strategy", "points", "cells", "depth_min", "depth_max", "depth_mean", "largest_cell", "overfull_cells", "root_rows"
     )

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from octaspace.functions.keys import add_zkey
-from octaspace.operators.builders import index_adaptive, index_bottom_up, index_bounded
+from octaspace.operators.builders import index_adaptive, index_adaptive_and_bounded, index_bottom_up, index_bounded
 from octaspace.operators.cells import coarsen_cells, refine_cells
 from octaspace.plans.common import stored_points
 
@@ -106,6 +106,19 @@ def test_adaptive_laws(clustered):
     assert _cells(index_bounded(clustered, 20, 6), "cell") == cut
 
 
+@pytest.mark.parametrize("cap,bound", [(20, 3), (5, 8), (1, 30)])
+def test_shared_top_down_pass_matches_separate_builds(spark, clustered, cap, bound):
+    # Odd rows: negative, out-of-cube and boundary coordinates next to the cluster.
+    extra = spark.createDataFrame(
+        [(1000, -0.25, 0.5, 0.5), (1001, 1.0, 1.0, 1.0), (1002, 1.75, -0.5, 0.0), (1003, 0.0, 0.0, 0.0)],
+        "id long, x double, y double, z double",
+    )
+    pts = clustered.unionByName(extra)
+    both = index_adaptive_and_bounded(pts, cap, bound)
+    assert _cells(both, "adaptive") == _cells(index_adaptive(pts, cap), "cell")
+    assert _cells(both, "bounded") == _cells(index_bounded(pts, cap, bound), "cell")
+
+
 def test_partitioning_does_not_matter(clustered):
     a = _cells(index_bottom_up(clustered.repartition(1), 10, 6), "cell")
     b = _cells(index_bottom_up(clustered.repartition(7), 10, 6), "cell")
