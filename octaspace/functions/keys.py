@@ -142,13 +142,20 @@ def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bo
         raise ValueError(f"depth must be in 0..{MAX_DEPTH}, got {depth}")
     if not var and depth == 0:
         return df.withColumn(out, F.lit(""))
-    d = F.col(depth).cast("int") if var else depth
     coords = {"x": _col(x), "y": _col(y), "z": _col(z)}
-    step = df.withColumns({f"__g{a}": _grid(F.abs(c) if absolute else c, d) for a, c in coords.items()})
     if var:
-        halves = [(0, F.least(d, F.lit(_HALF))), (_HALF, F.greatest(d - F.lit(_HALF), F.lit(0)))]
+        # A per-row depth d: move the d grid bits to the top of a 30-level
+        # grid, build the fixed 30-digit code and keep its first d digits, so
+        # the generated code is the same as for a constant depth.
+        row_d = F.col(depth).cast("int")
+        lift = F.pow(F.lit(2.0), F.lit(MAX_DEPTH) - row_d).cast("long")
+        grids = {f"__g{a}": _grid(F.abs(c) if absolute else c, row_d) * lift for a, c in coords.items()}
+        d = MAX_DEPTH
     else:
-        halves = [(0, min(d, _HALF))] + ([(_HALF, d - _HALF)] if d > _HALF else [])
+        d = depth
+        grids = {f"__g{a}": _grid(F.abs(c) if absolute else c, d) for a, c in coords.items()}
+    step = df.withColumns(grids)
+    halves = [(0, min(d, _HALF))] + ([(_HALF, d - _HALF)] if d > _HALF else [])
     parts = []
     for h, (shift, n) in enumerate(halves):
         step = step.withColumns(
@@ -166,11 +173,10 @@ def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bo
             .bitwiseOR(F.shiftleft(F.col(f"__vy{h}"), 1))
             .bitwiseOR(F.shiftleft(F.col(f"__vz{h}"), 2))
         )
-        width = n if var else F.lit(n)
-        parts.append(F.lpad(F.conv(code.cast("string"), 10, 8), width, "0"))
+        parts.append(F.lpad(F.conv(code.cast("string"), 10, 8), F.lit(n), "0"))
     key = parts[0] if len(parts) == 1 else F.concat(parts[1], parts[0])
     if var:
-        key = F.when(d > 0, key).when(d == 0, F.lit(""))
+        key = F.when(row_d >= 0, F.left(key, row_d))
     return step.select(*[F.col(c) for c in cols if c != out], key.alias(out))
 
 
