@@ -55,19 +55,25 @@ def upsert_summary(store: DataFrame, points: DataFrame) -> DataFrame:
 
 def verify_index(index: DataFrame, store: DataFrame) -> DataFrame:
     """Rows of a stored index with a problem: missing_particle, duplicate_id, moved or wrong_cell (first that applies)."""
-    dup = index.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-    st = store.select("id", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"), F.lit(True).alias("_in"))
-    j = index.join(dup, "id").join(st, "id", "left")
-    moved = ~(F.col("x").eqNullSafe(F.col("sx")) & F.col("y").eqNullSafe(F.col("sy")) & F.col("z").eqNullSafe(F.col("sz")))
     xd, yd, zd = (F.col(a).cast("double") for a in "xyz")
     checkable = finite(xd) & finite(yd) & finite(zd) & (xd >= 0) & (yd >= 0) & (zd >= 0)
-    j = j.select(
+    # The own-cell test is settled on the index side, before the joins: the
+    # filter on the problem then stays above the joins instead of being pushed
+    # under (and inlining) the key's projection steps.
+    keyed = index.select(
         "*",
         F.when(checkable, F.length("cube")).alias("_len"),
         *[F.when(checkable, c).alias(f"_w{a}") for a, c in zip("xyz", (xd, yd, zd))],
     )
-    j = add_zkey(j, "_own", "_len", "_wx", "_wy", "_wz")
-    wrong = F.col("_len").isNotNull() & (F.col("cube") != F.col("_own"))
+    keyed = add_zkey(keyed, "_own", "_len", "_wx", "_wy", "_wz")
+    keyed = keyed.select(
+        *index.columns, (F.col("_len").isNotNull() & (F.col("cube") != F.col("_own"))).alias("_wrong")
+    )
+    dup = index.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+    st = store.select("id", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"), F.lit(True).alias("_in"))
+    j = keyed.join(dup, "id").join(st, "id", "left")
+    moved = ~(F.col("x").eqNullSafe(F.col("sx")) & F.col("y").eqNullSafe(F.col("sy")) & F.col("z").eqNullSafe(F.col("sz")))
+    wrong = F.col("_wrong")
     problem = (
         F.when(F.col("_in").isNull(), F.lit("missing_particle"))
         .when(F.col("_rows") > 1, F.lit("duplicate_id"))
