@@ -16,10 +16,10 @@ def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame
     equi-join on the key. Each probe then keeps its deepest match.
     """
     cells = index.groupBy(cube).agg(F.count(F.lit(1)).alias("n")).withColumn("_len", F.length(cube))
-    # At most MAX_DEPTH + 1 distinct lengths: a bounded read on the driver.
-    lengths = sorted(
-        r[0] for r in cells.where(F.col("_len") <= MAX_DEPTH).select("_len").distinct().collect()
-    )
+    # At most MAX_DEPTH + 1 distinct lengths: a bounded read on the driver,
+    # taken straight from the index (partial aggregation leaves a few rows per task).
+    used = index.select(F.length(cube).alias("_len")).where(F.col("_len") <= MAX_DEPTH).distinct()
+    lengths = sorted(r[0] for r in used.collect())
     if not lengths:
         return probes.select("probe_id", F.lit(None).cast("string").alias(cube), F.lit(None).cast("long").alias("n"))
     ok = probes.where(all_finite("x", "y", "z"))
