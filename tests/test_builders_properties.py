@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from octaspace.functions.keys import add_zkey
 from octaspace.operators.builders import index_adaptive, index_adaptive_and_bounded, index_bottom_up, index_bounded
 from octaspace.operators.cells import coarsen_cells, refine_cells
+from octaspace.plans import run_jobs, stored_index_reports
 from octaspace.plans.common import stored_points
 
 
@@ -142,3 +143,25 @@ def test_no_python_and_exchanges_do_not_grow_with_depth(clustered):
     assert plans[0].count("Exchange") == plans[1].count("Exchange")
     bu = [_plan(index_bottom_up(clustered, 20, L)) for L in (5, 10)]
     assert bu[0].count("Exchange") == bu[1].count("Exchange")
+
+
+
+@pytest.fixture
+def strict_codegen(spark):
+    """Fail instead of falling back to interpreted mode when generated code does not compile."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    yield
+    spark.conf.set("spark.sql.codegen.fallback", "true")
+
+
+def test_grouped_deep_builds_compile(spark, clustered, strict_codegen):
+    # Per-group depth bounds reaching the deeper level stages, as requested builds use.
+    pts = clustered.withColumn("g", F.col("id") % 3).withColumn("L", F.lit(25))
+    for build in (index_bottom_up, index_bounded):
+        idx = build(pts, 5, "L", groups=["g"], levels_bound=25, group_count=3)
+        assert idx.count() == pts.count()
+
+
+def test_key_checking_jobs_compile(spark, sf001, strict_codegen):
+    for job in (stored_index_reports.verify_stored_index, run_jobs.run_index_requests):
+        job(spark, sf001).write.format("noop").mode("overwrite").save()
