@@ -24,7 +24,9 @@ def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame
         return probes.select("probe_id", F.lit(None).cast("string").alias(cube), F.lit(None).cast("long").alias("n"))
     ok = probes.where(all_finite("x", "y", "z"))
     cand = ok.select("probe_id", "x", "y", "z", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("_len"))
-    cand = add_zkey(cand, cube, "_len").select("probe_id", "_len", cube)
+    # Finite probes always have a key; stating it as non-null keeps the join
+    # from inferring a null filter that Catalyst would push under the key steps.
+    cand = add_zkey(cand, cube, "_len").select("probe_id", "_len", F.coalesce(F.col(cube), F.lit("")).alias(cube))
     hits = cand.join(cells.select(cube, "_len", "n"), [cube, "_len"])
     best = hits.groupBy("probe_id").agg(F.max_by(F.struct(cube, "n"), F.col("_len")).alias("b"))
     return probes.select("probe_id").join(best, "probe_id", "left").select(

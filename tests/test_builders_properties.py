@@ -165,3 +165,7 @@ def test_grouped_deep_builds_compile(spark, clustered, strict_codegen):
 def test_key_checking_jobs_compile(spark, sf001, strict_codegen):
     for job in (stored_index_reports.verify_stored_index, run_jobs.run_index_requests):
         job(spark, sf001).write.format("noop").mode("overwrite").save()
+
+
+def test_probe_lookup_compiles(spark, sf001, strict_codegen):
+    stored_index_reports.locate_probes(spark, sf001).write.format("noop").mode("overwrite").save()
