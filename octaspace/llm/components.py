@@ -55,3 +55,16 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     )
+
+
+def named_components(nodes: DataFrame, links: DataFrame, node: str, first: str) -> DataFrame:
+    """``node``, ``root`` and ``component_id`` of each row of ``nodes``.
+
+    ``nodes`` has one row per node, with the smallest id in ``first``;
+    ``component_id`` is the smallest of these in the component, and null when no
+    node there has one. ``links`` holds pairs ``a``, ``b`` of nodes.
+    """
+    roots = components(links, "a", "b")
+    known = nodes.join(roots, nodes[node] == roots["node"], "left").select(nodes[node].alias("_node"), first, F.coalesce("root", nodes[node]).alias("root"))
+    names = known.groupBy("root").agg(F.min(first).alias("component_id"))
+    return known.join(names, "root").select(F.col("_node").alias(node), "root", "component_id")

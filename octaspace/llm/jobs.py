@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.llm import byte_bpe, decontaminate, line_templates, quality, simhash
+from octaspace.llm import byte_bpe, decontaminate, html_text, line_templates, quality, secret_scan, simhash, vector_links, warc
 from octaspace.session import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -22,6 +22,17 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = html_text.with_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of each vector among those of its label with a cosine of at least 0.98."""
+    return vector_links.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least=0.98)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, learnt from labels but for a held-out fifth."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -43,6 +54,29 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web archives of all pages, written with repeated payloads as revisits and read back."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return warc.archive_pages(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the fixed shapes, a digest of these, and all spans."""
+    found = secret_scan.with_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    kinds = ("assign", "access", "hex")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = of(*kinds)
+    return found.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and which items."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")

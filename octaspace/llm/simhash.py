@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.components import components, local_roots
+from octaspace.llm.components import local_roots, named_components
 from octaspace.llm.frames import append_columns, map_batches, settle, tiles, whole_groups
 
 SEED = 42
@@ -144,10 +144,7 @@ def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     """
     prints = settle(with_fingerprint(docs.select(F.col(ident).alias("_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_text")), "_text", size).drop("_text"))
     distinct = settle(prints.groupBy("fingerprint").agg(F.min("_id").alias("first")))
-    roots = components(links(distinct, distance), "a", "b")
-    known = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = known.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = known.join(names, "root").select("fingerprint", "component_id", "root")
+    named = named_components(distinct, links(distinct, distance), "fingerprint", "first")
     return prints.join(named, "fingerprint").select(F.col("_id").alias(ident), "text_hash", "fingerprint", "component_id", "root")
 
 
