@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.llm import byte_bpe, decontaminate, html_text, line_templates, quality, secret_scan, simhash, vector_links, warc
+from octaspace.llm import byte_bpe, decontaminate, html_text, line_templates, quality, repeats, secret_scan, simhash, vector_links, warc
 from octaspace.session import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -54,6 +54,12 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur elsewhere too."""
+    left = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web archives of all pages, written with repeated payloads as revisits and read back."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
