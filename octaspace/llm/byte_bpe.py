@@ -26,8 +26,8 @@ from octaspace.llm.frames import append_columns, map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of documents whose new pieces are merged together, and words remembered by a task.
-STRETCH_BYTES = 24_000_000
-REMEMBERED_WORDS = 400_000
+STRETCH_BYTES = 12_000_000
+REMEMBERED_WORDS = 250_000
 #: Stands for the rank of a pair that never merges.
 NO_RANK = np.int32(2**31 - 1)
 

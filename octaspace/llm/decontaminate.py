@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.frames import append_columns, map_batches
+from octaspace.llm.frames import append_columns, joined, map_batches
 
 #: Text of the items in one block.
 BLOCK_BYTES = 2_000_000
@@ -93,17 +93,6 @@ class WindowIndex:
         return spans, names
 
 
-def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """``spans`` sorted, with those that overlap or touch made one."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], end))
-        else:
-            out.append((start, end))
-    return out
-
-
 def find_passages(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", size: int = 10
 ) -> DataFrame:

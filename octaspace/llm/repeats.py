@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.frames import map_batches, runs, settle, tiles, whole_groups
+from octaspace.llm.frames import joined, map_batches, runs, settle, tiles, whole_groups
 
 LENGTH = 200
 GRAM = 96
@@ -75,14 +75,31 @@ def segments(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[
     return grams[anchors[first]].view(np.int64), digest.view(np.int64), first, end - first
 
 
+SEGMENT = "deal bigint, anchor bigint, digest bigint, doc bigint, start bigint, starts int"
+
+
 def _segment_rows(docs: DataFrame) -> DataFrame:
+    """The segments of all texts, each with the key ``deal`` that brings it to its like.
+
+    A task compares its own segments first. Of those that are equal, one is
+    dealt by its anchor (``known`` 1) and stands for the others, which are
+    spread evenly (``known`` 2), so no anchor gathers many equal segments.
+    """
+
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = [segments(np.frombuffer(t or b"", dtype=np.uint8)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
         docs = np.repeat(batch.column("doc").to_numpy(), [len(f[0]) for f in found])
-        columns = [np.concatenate(c) for c in zip(*found)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns[:2], docs, columns[2].astype(np.int64), columns[3].astype(np.int32))], names=["anchor", "digest", "doc", "start", "starts"])
+        anchor, digest, start, starts = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((digest, anchor))
+        again = np.zeros(len(anchor) + 1, dtype=bool)
+        again[1:-1] = (anchor[order][1:] == anchor[order][:-1]) & (digest[order][1:] == digest[order][:-1])
+        known = np.zeros(len(anchor), dtype=np.int32)
+        known[order] = np.where(again[:-1], 2, again[1:])
+        spread = _mixed(_mixed(docs.view(np.uint64)) + start.astype(np.uint64)).view(np.int64)
+        columns = (np.where(known == 2, spread, anchor), anchor, digest, docs, start.astype(np.int64), starts.astype(np.int32), known)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["deal", "anchor", "digest", "doc", "start", "starts", "known"])
 
-    return map_batches(docs, run, "anchor bigint, digest bigint, doc bigint, start bigint, starts int", only=True)
+    return map_batches(docs, run, f"{SEGMENT}, known int", only=True)
 
 
 def _repeated_anchors(rows: DataFrame) -> DataFrame:
@@ -99,21 +116,21 @@ def _repeated_anchors(rows: DataFrame) -> DataFrame:
         def told(table: pa.Table, final: bool) -> pa.RecordBatch:
             """Decide on all rows but, unless ``final``, the last one, which needs its successor."""
             nonlocal before
-            anchor, digest = (table.column(c).to_numpy() for c in ("anchor", "digest"))
-            count = len(anchor)
+            deal, digest, known = (table.column(c).to_numpy() for c in ("deal", "digest", "known"))
+            count = len(deal)
             same = np.zeros(count + 1, dtype=bool)
             kind = np.zeros(count + 1, dtype=bool)
-            same[1:-1] = anchor[1:] == anchor[:-1]
+            same[1:-1] = deal[1:] == deal[:-1]
             kind[1:-1] = same[1:-1] & (digest[1:] == digest[:-1])
-            same[0] = before[0] is not None and before[0] == anchor[0]
+            same[0] = before[0] is not None and before[0] == deal[0]
             kind[0] = same[0] and before[1] == digest[0]
             upto = count if final else count - 1
             if upto:
-                before = (anchor[upto - 1], digest[upto - 1])
-            keep = np.flatnonzero(same[:upto] | same[1 : upto + 1])
-            out = table.take(pa.array(keep)).combine_chunks()
-            columns = [out.column(c).combine_chunks() for c in ("anchor", "digest", "doc", "start", "starts")]
-            columns += [pa.array((kind[:upto] | kind[1 : upto + 1])[keep]), pa.array(~kind[:upto][keep])]
+                before = (deal[upto - 1], digest[upto - 1])
+            known = known[:upto]
+            keep = np.flatnonzero(same[:upto] | same[1 : upto + 1] | (known > 0))
+            columns = [table.column(c).combine_chunks().take(pa.array(keep)) for c in ("anchor", "digest", "doc", "start", "starts")]
+            columns += [pa.array((kind[:upto] | kind[1 : upto + 1] | (known > 0))[keep]), pa.array((~kind[:upto] & (known < 2))[keep])]
             return pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "doc", "start", "starts", "whole", "first"])
 
         for batch in batches:
@@ -124,11 +141,11 @@ def _repeated_anchors(rows: DataFrame) -> DataFrame:
         if held is not None:
             yield told(pa.Table.from_batches([held]), final=True)
 
-    dealt = rows.repartition("anchor").sortWithinPartitions("anchor", "digest")
+    dealt = rows.repartition("deal").sortWithinPartitions("deal", "digest")
     return dealt.mapInArrow(run, "anchor bigint, digest bigint, doc bigint, start bigint, starts int, whole boolean, first boolean")
 
 
-def suffix_array(texts: list[bytes], starts: list[int], length: int) -> tuple[np.ndarray, ...]:
+def suffix_array(texts: list[bytes], starts: list[int]) -> tuple[np.ndarray, ...]:
     """The suffixes that begin at the first ``starts[i]`` bytes of ``texts[i]``, in order.
 
     Returns the text and place of each, the length of the prefix that it shares
@@ -184,12 +201,14 @@ def maximal_repeats(shared: np.ndarray, before: np.ndarray, length: int) -> Iter
                 yield first, stop, prefix
 
 
-def _repeats_in_group(texts: list[bytes], starts: list[int], length: int) -> Iterator[tuple[int, int, int]]:
-    """Text, start and end of each occurrence of each maximal repeat."""
-    owner, place, shared, before = suffix_array(texts, starts, length)
+def repeated_spans(texts: list[bytes], starts: list[int], length: int) -> dict[int, list[tuple[int, int]]]:
+    """Of each text, by its place in the list, the spans that occurrences of maximal repeats cover."""
+    owner, place, shared, before = suffix_array(texts, starts)
+    found: dict[int, list[tuple[int, int]]] = {}
     for first, stop, prefix in maximal_repeats(shared, before, length):
-        for i in range(first, stop):
-            yield int(owner[i]), int(place[i]), int(place[i]) + prefix
+        for text, at in zip(owner[first:stop].tolist(), place[first:stop].tolist()):
+            found.setdefault(text, []).append((at, at + prefix))
+    return {text: joined(spans) for text, spans in found.items()}
 
 
 def _edge_spans(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -217,9 +236,9 @@ def _edge_spans(docs: DataFrame, rows: DataFrame) -> DataFrame:
             found = []
             for first, end in zip(*runs(keys)):
                 if end - first > 1 and not whole[first:end].all():
-                    for i, a, b in _repeats_in_group(texts[first:end], starts[first:end].tolist(), LENGTH):
+                    for i, spans in repeated_spans(texts[first:end], starts[first:end].tolist(), LENGTH).items():
                         if not whole[first + i]:
-                            found.append((docs[first + i], begins[first + i] + a, begins[first + i] + b))
+                            found += [(docs[first + i], begins[first + i] + a, begins[first + i] + b) for a, b in spans]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.int64)) for c in zip(*found)], names=["doc", "start", "end"])
 
@@ -245,14 +264,9 @@ def remove_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text") -
         for ident, body, spans in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
             body = body or b""
             kept, at, gone, count = [], 0, 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-                if start > at or not count:
-                    kept.append(body[at:start])
-                    count += 1
-                    gone += end - start
-                else:
-                    gone += max(0, end - at)
-                at = max(at, end)
+            for start, end in joined([(s["start"], s["end"]) for s in spans or ()]):
+                kept.append(body[at:start])
+                count, gone, at = count + 1, gone + end - start, end
             kept.append(body[at:])
             out.append((ident, len(body), gone, count, b"".join(kept)))
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
