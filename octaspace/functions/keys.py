@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Deepest supported level: grid coordinates must fit comfortably in a long.
+# Deepest level that a build may be asked for.
 MAX_DEPTH = 30
+# Longest key: a bottom-up build of MAX_DEPTH levels files points one level deeper.
+KEY_DEPTH = MAX_DEPTH + 1
 
 _INF = float("inf")
 
@@ -59,12 +61,16 @@ def octal_digits(n) -> Column:
 
 
 def _grid(c: Column, depth) -> Column:
-    """trunc(c * 2^depth) as a long; depth is an int or an integer column."""
+    """The low ``depth`` bits of trunc(c * 2^depth), with its sign, as a long.
+
+    ``depth`` is an int or an integer column. Whole units of ``c`` only reach
+    higher bits, so they are left out and any finite coordinate fits a long.
+    """
     if isinstance(depth, int):
         scale = F.lit(float(2**depth))
     else:
         scale = F.pow(F.lit(2.0), depth)
-    return (c * scale).cast("long")
+    return ((c % F.lit(1.0)) * scale).cast("long")
 
 
 def _bit(g: Column, pos) -> Column:
@@ -85,8 +91,8 @@ def zkey(x="x", y="y", z="z", depth=6) -> Column:
     """
     x, y, z = _col(x), _col(y), _col(z)
     if isinstance(depth, int):
-        if not 0 <= depth <= MAX_DEPTH:
-            raise ValueError(f"depth must be in 0..{MAX_DEPTH}, got {depth}")
+        if not 0 <= depth <= KEY_DEPTH:
+            raise ValueError(f"depth must be in 0..{KEY_DEPTH}, got {depth}")
         if depth == 0:
             return F.lit("")
         gx, gy, gz = _grid(x, depth), _grid(y, depth), _grid(z, depth)
@@ -98,7 +104,7 @@ def zkey(x="x", y="y", z="z", depth=6) -> Column:
     depth = _col(depth).cast("int")
     gx, gy, gz = _grid(x, depth), _grid(y, depth), _grid(z, depth)
     digits = []
-    for i in range(1, MAX_DEPTH + 1):
+    for i in range(1, KEY_DEPTH + 1):
         pos = depth - F.lit(i)
         d = _bit(gx, pos) + _bit(gy, pos) * 2 + _bit(gz, pos) * 4
         digits.append(F.when(F.lit(i) <= depth, d.cast("string")))
@@ -127,7 +133,7 @@ def _mask(n) -> Column:
 
 def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bool = False) -> DataFrame:
     """Add column ``out``: the Z-order key of depth ``depth`` (an int, or the
-    name of an integer column giving each row's depth, 0..30).
+    name of an integer column giving each row's depth, 0..31).
 
     Same digits as ``zkey`` (with ``absolute=True``, of ``abs`` of each
     coordinate, which is the refinement key). The key is the Morton code of
@@ -138,19 +144,19 @@ def add_zkey(df: DataFrame, out: str, depth=6, x="x", y="y", z="z", absolute: bo
     """
     cols = df.columns
     var = not isinstance(depth, int)
-    if not var and not 0 <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be in 0..{MAX_DEPTH}, got {depth}")
+    if not var and not 0 <= depth <= KEY_DEPTH:
+        raise ValueError(f"depth must be in 0..{KEY_DEPTH}, got {depth}")
     if not var and depth == 0:
         return df.withColumn(out, F.lit(""))
     coords = {"x": _col(x), "y": _col(y), "z": _col(z)}
     if var:
-        # A per-row depth d: move the d grid bits to the top of a 30-level
-        # grid, build the fixed 30-digit code and keep its first d digits, so
+        # A per-row depth d: move the d grid bits to the top of a 31-level
+        # grid, build the fixed 31-digit code and keep its first d digits, so
         # the generated code is the same as for a constant depth.
         row_d = F.col(depth).cast("int")
-        lift = F.pow(F.lit(2.0), F.lit(MAX_DEPTH) - row_d).cast("long")
+        lift = F.pow(F.lit(2.0), F.lit(KEY_DEPTH) - row_d).cast("long")
         grids = {f"__g{a}": _grid(F.abs(c) if absolute else c, row_d) * lift for a, c in coords.items()}
-        d = MAX_DEPTH
+        d = KEY_DEPTH
     else:
         d = depth
         grids = {f"__g{a}": _grid(F.abs(c) if absolute else c, d) for a, c in coords.items()}

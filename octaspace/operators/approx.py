@@ -9,12 +9,18 @@ from octaspace.functions.keys import add_zkey
 
 # HyperLogLog++ relative standard deviation: 1% keeps every estimate well inside 5%.
 RSD = 0.01
+# log2 of the registers of a per-cell sketch: a relative error of about 0.8%.
+SKETCH_BITS = 14
 
 
-def approx_distinct_particles(points: DataFrame, depth: int = 6, rsd: float = RSD) -> DataFrame:
-    """Per occupied cell (exact set of cells), an HLL estimate of the distinct ids."""
+def approx_distinct_particles(points: DataFrame, depth: int = 6) -> DataFrame:
+    """Per occupied cell (exact set of cells), a sketch's estimate of the distinct ids.
+
+    A sketch lists the values it has seen until there are many, so small cells
+    are counted almost exactly and take little memory.
+    """
     keyed = add_zkey(points.select("x", "y", "z", "id"), "cell", depth)
-    return keyed.groupBy("cell").agg(F.approx_count_distinct("id", rsd).cast("double").alias("particles_estimate"))
+    return keyed.groupBy("cell").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(SKETCH_BITS))).cast("double").alias("particles_estimate"))
 
 
 def approx_cell_count(points: DataFrame, depths=(2, 4, 6, 8, 10), rsd: float = RSD) -> DataFrame:

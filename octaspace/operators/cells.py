@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import MAX_DEPTH, add_zkey, all_finite, cell_parent, child_digit
+from octaspace.functions.keys import KEY_DEPTH, add_zkey, all_finite, cell_parent, child_digit
 
 
 def assign_cells(points: DataFrame, depth: int = 6, cell: str = "cell") -> DataFrame:
@@ -35,7 +35,7 @@ def cell_box(cube: str = "cube"):
     c = F.col(cube)
     n = F.length(c)
     xs, ys, zs = [], [], []
-    for i in range(1, MAX_DEPTH + 1):
+    for i in range(1, KEY_DEPTH + 1):
         d = F.ascii(F.substring(c, i, 1)) - F.lit(48)
         w = F.lit(2.0**-i)
         live = F.lit(i) <= n

@@ -46,7 +46,9 @@ def attach_cell_counts(points: DataFrame, depth: int = 6) -> DataFrame:
     skewed keys otherwise.
     """
     keyed = add_zkey(points, "cell", depth)
-    counts = keyed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    # Counting ids, null or not, makes both sides read the same columns, so the
+    # points are scanned and de-duplicated once.
+    counts = keyed.groupBy("cell").agg(F.count(F.struct(*points.columns)).alias("n"))
     return keyed.join(counts, "cell")
 
 

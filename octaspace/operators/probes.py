@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import MAX_DEPTH, add_zkey, all_finite
+from octaspace.functions.keys import KEY_DEPTH, add_zkey, all_finite
 
 
 def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame:
@@ -16,9 +16,9 @@ def locate(probes: DataFrame, index: DataFrame, cube: str = "cube") -> DataFrame
     equi-join on the key. Each probe then keeps its deepest match.
     """
     cells = index.groupBy(cube).agg(F.count(F.lit(1)).alias("n")).withColumn("_len", F.length(cube))
-    # At most MAX_DEPTH + 1 distinct lengths: a bounded read on the driver,
+    # At most KEY_DEPTH + 1 distinct lengths: a bounded read on the driver,
     # taken straight from the index (partial aggregation leaves a few rows per task).
-    used = index.select(F.length(cube).alias("_len")).where(F.col("_len") <= MAX_DEPTH).distinct()
+    used = index.select(F.length(cube).alias("_len")).where(F.col("_len") <= KEY_DEPTH).distinct()
     lengths = sorted(r[0] for r in used.collect())
     if not lengths:
         return probes.select("probe_id", F.lit(None).cast("string").alias(cube), F.lit(None).cast("long").alias("n"))
@@ -38,5 +38,3 @@ def points_in_cell(index: DataFrame, prefix: str = "5", cube: str = "cube") -> D
     """Index rows filed in ``prefix`` or any descendant (a prefix filter pushed to the scan)."""
     return index.where(F.col(cube).startswith(prefix))
 
-
-__all__ = ["locate", "points_in_cell", "MAX_DEPTH"]

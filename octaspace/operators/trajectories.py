@@ -2,9 +2,10 @@
 
 A particle's readings are ordered by (observed_at, seq). One long-tracked
 particle can hold a large share of all rows, so sequence work never sorts a
-whole particle in one task: readings are cut into (id, time chunk) pieces,
-runs are found inside each piece with a window, and the pieces are stitched
-with a window over one small summary row per piece.
+whole particle in one task: readings are range-partitioned by (id, time), which
+cuts a trajectory into pieces of about equal size however its readings are
+spread, runs are found inside each piece with a window, and the pieces are
+stitched with a window over one small summary row per piece.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from octaspace.functions.keys import add_zkey
-
-# Width of the time chunks a trajectory is cut into (microseconds).
-CHUNK_US = 3_600_000_000
+from octaspace.session import storage_dir
+from octaspace.sources.store import publish
 
 
 def latest_positions(points: DataFrame) -> DataFrame:
@@ -46,53 +46,60 @@ def busiest(points: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _chunked_runs(points: DataFrame, depth: int, chunk_us: int) -> DataFrame:
-    """Readings with cell, chunk, local run number and the stitched global visit number."""
-    t = F.unix_micros(F.col("observed_at"))
-    keyed = add_zkey(points.select("id", "seq", "observed_at", "x", "y", "z"), "cell", depth).select(
-        "id", "seq", "observed_at", "cell", F.floor(t / F.lit(chunk_us)).alias("chunk")
-    )
-    local = Window.partitionBy("id", "chunk").orderBy("observed_at", "seq")
-    prev = F.lag("cell").over(local)
-    flagged = keyed.withColumn("starts", F.when(prev.isNull() | (prev != F.col("cell")), 1).otherwise(0))
-    flagged = flagged.withColumn("run", F.sum("starts").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-    # One summary row per (id, chunk): its first and last cell and run count.
-    summary = flagged.groupBy("id", "chunk").agg(
-        F.min_by("cell", F.struct("observed_at", "seq")).alias("first_cell"),
-        F.max_by("cell", F.struct("observed_at", "seq")).alias("last_cell"),
-        F.max("run").alias("runs"),
-    )
-    across = Window.partitionBy("id").orderBy("chunk")
-    summary = summary.withColumn("joins_prev", F.coalesce(F.lag("last_cell").over(across) == F.col("first_cell"), F.lit(False)))
-    # Visits before this chunk = runs of earlier chunks minus runs that continued across a boundary.
-    contrib = F.col("runs") - F.when(F.col("joins_prev"), 1).otherwise(0)
-    summary = summary.withColumn(
-        "offset", F.coalesce(F.sum(contrib).over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _pieces(points: DataFrame, depth: int) -> DataFrame:
+    """Readings with their cell and ``piece``, the range partition that holds them.
+
+    The table is stored, because ranges are sampled and would differ between two
+    readers of the plan.
+    """
+    spark = points.sparkSession
+    keyed = add_zkey(points.select("id", "seq", "observed_at", "x", "y", "z"), "cell", depth).select("id", "seq", "observed_at", "cell")
+    cut = keyed.repartitionByRange("id", "observed_at", "seq").withColumn("piece", F.spark_partition_id())
+    return spark.read.schema(cut.schema).parquet(publish(cut, storage_dir(spark), "trajectory_pieces"))
+
+
+def _steps(pieces: DataFrame) -> DataFrame:
+    """Readings with the cell of the one before in their piece, and their run's number there."""
+    local = Window.partitionBy("id", "piece").orderBy("observed_at", "seq")
+    stepped = pieces.withColumn("before", F.lag("cell").over(local))
+    starts = F.when(F.col("before").isNull() | (F.col("before") != F.col("cell")), 1).otherwise(0)
+    return stepped.withColumn("run", F.sum(starts).over(local.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _seams(steps: DataFrame) -> DataFrame:
+    """One row per piece: its first and last cell, its runs and the last cell of the piece before."""
+    order = F.struct("observed_at", "seq")
+    ends = steps.groupBy("id", "piece").agg(
+        F.min_by("cell", order).alias("first_cell"), F.max_by("cell", order).alias("last_cell"), F.max("run").alias("runs")
     )
-    joined = flagged.join(summary.select("id", "chunk", "offset", "joins_prev"), ["id", "chunk"])
-    visit = F.col("offset") + F.col("run") - F.when(F.col("joins_prev"), 1).otherwise(0)
-    return joined.withColumn("visit", visit.cast("int"))
+    return ends.withColumn("before", F.lag("last_cell").over(Window.partitionBy("id").orderBy("piece")))
 
 
-def cell_visits(points: DataFrame, depth: int = 4, chunk_us: int = CHUNK_US) -> DataFrame:
+def cell_visits(points: DataFrame, depth: int = 4) -> DataFrame:
     """Maximal runs of consecutive readings in one cell: (id, visit, cell, entered_at, left_at, positions)."""
-    runs = _chunked_runs(points, depth, chunk_us)
-    return runs.groupBy("id", "visit").agg(
-        F.first("cell").alias("cell"),
-        F.min("observed_at").alias("entered_at"),
-        F.max("observed_at").alias("left_at"),
-        F.count(F.lit(1)).alias("positions"),
+    steps = _steps(_pieces(points, depth))
+    goes_on = F.coalesce(F.col("before") == F.col("first_cell"), F.lit(False)).cast("int")
+    seams = _seams(steps).withColumn("goes_on", goes_on)
+    # Visits before a piece: runs of earlier pieces, less those that went on from one to the next.
+    earlier = Window.partitionBy("id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = seams.withColumn("offset", F.coalesce(F.sum(F.col("runs") - F.col("goes_on")).over(earlier), F.lit(0)) - F.col("goes_on"))
+    local = steps.groupBy("id", "piece", "run", "cell").agg(
+        F.min("observed_at").alias("entered_at"), F.max("observed_at").alias("left_at"), F.count(F.lit(1)).alias("positions")
+    )
+    placed = local.join(offsets.select("id", "piece", "offset"), ["id", "piece"])
+    return placed.groupBy("id", (F.col("offset") + F.col("run")).cast("int").alias("visit"), "cell").agg(
+        F.min("entered_at").alias("entered_at"), F.max("left_at").alias("left_at"), F.sum("positions").cast("long").alias("positions")
     )
 
 
-def cell_transitions(points: DataFrame, depth: int = 4, chunk_us: int = CHUNK_US) -> DataFrame:
+def cell_transitions(points: DataFrame, depth: int = 4) -> DataFrame:
     """Moves between consecutive readings of an id whose cells differ: (from_cell, to_cell, moves, particles).
 
-    Each visit after the first is entered by exactly one move from the
-    previous visit's cell, so moves come from consecutive visits.
+    Moves are counted inside pieces, and between a piece and the one before it.
     """
-    visits = cell_visits(points, depth, chunk_us).select("id", "visit", "cell")
-    nxt = visits.select("id", (F.col("visit") - 1).alias("visit"), F.col("cell").alias("to_cell"))
-    moves = visits.join(nxt, ["id", "visit"]).select("id", F.col("cell").alias("from_cell"), "to_cell")
+    steps = _steps(_pieces(points, depth))
+    inner = steps.select("id", F.col("before").alias("from_cell"), F.col("cell").alias("to_cell"))
+    outer = _seams(steps).select("id", F.col("before").alias("from_cell"), F.col("first_cell").alias("to_cell"))
+    moves = inner.unionByName(outer).where(F.col("from_cell") != F.col("to_cell"))
     per_id = moves.groupBy("from_cell", "to_cell", "id").agg(F.count(F.lit(1)).alias("c"))
     return per_id.groupBy("from_cell", "to_cell").agg(F.sum("c").cast("long").alias("moves"), F.count(F.lit(1)).alias("particles"))

@@ -95,6 +95,3 @@ def approx_cell_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hot_cells(spark: SparkSession, tables_dir: str, depth: int = 8) -> DataFrame:
     """Cells holding at least one percent of all positions."""
     return approx.hot_cells(feed_positions(spark, tables_dir), depth)
-
-
-__all__ = ["stored_points"]

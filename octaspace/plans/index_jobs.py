@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.functions.keys import all_finite
 from octaspace.operators import builders, maintenance, stats
 from octaspace.plans.common import cell_index, depth_bound, feed_positions, stored_points
 from octaspace.session import storage_dir
@@ -56,22 +55,22 @@ def scan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select("id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
 
 
-def _top_down_rows(points: DataFrame, capacity, max_levels, groups=(), group_count=None) -> DataFrame:
+def _top_down_rows(points: DataFrame, capacity, max_levels, groups=()) -> DataFrame:
     """Adaptive and bounded cells from one pass, as one row per (point, strategy)."""
-    top = builders.index_adaptive_and_bounded(points, capacity, max_levels, groups, group_count=group_count)
+    top = builders.index_adaptive_and_bounded(points, capacity, max_levels, groups)
     tagged = F.array(
         *[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("cell")) for s in ("adaptive", "bounded")]
     )
     return top.select(*points.columns, F.inline(tagged))
 
 
-def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), group_count=None, bottom=None) -> DataFrame:
+def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), bottom=None) -> DataFrame:
     """All three indexes of ``points`` tagged by strategy: adaptive and bounded
     share one pass; ``bottom`` is an already built bottom-up index, if any."""
     if bottom is None:
-        bottom = builders.index_bottom_up(points, capacity, max_levels, groups, group_count=group_count)
+        bottom = builders.index_bottom_up(points, capacity, max_levels, groups)
     bottom = bottom.select(*points.columns, "cell", F.lit("bottom_up").alias("strategy"))
-    return _top_down_rows(points, capacity, max_levels, groups, group_count).unionByName(bottom)
+    return _top_down_rows(points, capacity, max_levels, groups).unionByName(bottom)
 
 
 def compare_strategies(spark: SparkSession, tables_dir: str, capacity: int = 1000, store: bool = True) -> DataFrame:
@@ -86,7 +85,7 @@ def compare_strategies(spark: SparkSession, tables_dir: str, capacity: int = 100
     if store:
         # Build the bottom-up index once: store it and compare the stored copy.
         out = bottom.select(F.col("cell").alias("cube"), "id", *[F.col(a).cast("float").alias(a) for a in "xyz"])
-        stored = store_index(spark, out, storage_dir(spark))
+        stored = store_index(spark, out, storage_dir(spark), name="compared_index")
         bottom = stored.select(F.col("cube").alias("cell"), "id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
     shapes = stats.index_shape(_all_strategies(pts, capacity, bound, bottom=bottom), capacity, keys=["strategy"])
     return shapes.select(
@@ -118,7 +117,7 @@ def capacity_sweep(spark: SparkSession, tables_dir: str, capacities=SWEEP_CAPACI
     bound = depth_bound(pts)
     caps = F.array(*[F.lit(int(c)) for c in capacities])
     swept = pts.select("id", "x", "y", "z", F.explode(caps).alias("max_node_size"))
-    idx = _all_strategies(swept, "max_node_size", bound, groups=["max_node_size"], group_count=len(capacities))
+    idx = _all_strategies(swept, "max_node_size", bound, groups=["max_node_size"])
     shapes = stats.index_shape(idx, "max_node_size", keys=["strategy", "max_node_size"])
     return shapes.select(
         "strategy", F.col("max_node_size").cast("int"), "cells", "depth_max", "largest_cell", "overfull_cells"
@@ -142,10 +141,13 @@ def rebuild_cell_index(spark: SparkSession, tables_dir: str, capacity: int = 100
 def index_trajectory_positions(spark: SparkSession, tables_dir: str, capacity: int = 1000, store: bool = True) -> DataFrame:
     """Index every usable reading bottom-up and store it keyed by (cube, seq)."""
     pos = feed_positions(spark, tables_dir).select("seq", "id", "x", "y", "z")
+    if store:
+        # De-duplicated once: the build counts, keys and joins the positions.
+        pos = store_table(spark, pos, storage_dir(spark), "indexed_positions")
     idx = _bottom_up_rebuild(pos, capacity).select("seq", "id", "cube")
     if not store:
         return idx
-    stored = store_index(spark, idx.select("cube", "seq", "id"), storage_dir(spark), name="position_index", keys=("cube", "seq"))
+    stored = store_table(spark, idx.select("cube", "seq", "id"), storage_dir(spark), "position_index", cluster="cube", order=["seq"])
     return stored.select("seq", "id", "cube")
 
 
@@ -176,9 +178,11 @@ def incremental_index_update(spark: SparkSession, tables_dir: str, capacity: int
 
 
 def index_changes(spark: SparkSession, tables_dir: str, capacity: int = 1000) -> DataFrame:
-    """Particles whose cell differs between the stored index and a fresh bottom-up rebuild."""
-    new = _bottom_up_rebuild(stored_points(spark, tables_dir), capacity).select("id", "cube")
-    return maintenance.index_changes(cell_index(spark, tables_dir), new)
+    """Particles whose cell differs between the stored index and a fresh bottom-up rebuild.
 
+    Stored particles without a usable position have no new cell and are listed too.
+    """
+    ids = read_table(spark, tables_dir, "particle_store").select("id").distinct()
+    new = ids.join(_bottom_up_rebuild(stored_points(spark, tables_dir), capacity).select("id", "cube"), "id", "left")
+    return maintenance.index_changes(cell_index(spark, tables_dir), new)
 
-__all__ = ["all_finite"]

@@ -456,9 +456,10 @@ SELECT request_id, cell, count(*) AS n FROM idx GROUP BY ALL"""
 # Particles whose cell differs between the stored index and a bottom-up rebuild.
 INDEX_CHANGES = f"""WITH b AS ({grouped_builder_sql(_store_pts(), 'bottom_up')}),
 o AS (SELECT id, list_sort(list(DISTINCT cube)) AS old_cubes FROM cell_index GROUP BY id),
-j AS (SELECT coalesce(o.id, b.id) AS id, coalesce(o.old_cubes, []::VARCHAR[]) AS old_cubes, b.cell AS new_cube
-  FROM o FULL OUTER JOIN b ON o.id = b.id)
-SELECT * FROM j WHERE NOT (new_cube IS NOT NULL AND len(old_cubes) = 1 AND old_cubes[1] = new_cube)"""
+n AS (SELECT s.id, b.cell FROM (SELECT DISTINCT id FROM particle_store) s LEFT JOIN b ON s.id = b.id),
+j AS (SELECT coalesce(o.id, n.id) AS id, coalesce(o.old_cubes, []::VARCHAR[]) AS old_cubes, n.cell AS new_cube
+  FROM o FULL OUTER JOIN n ON o.id = n.id)
+SELECT * FROM j WHERE NOT coalesce(new_cube IS NOT NULL AND len(old_cubes) = 1 AND old_cubes[1] = new_cube, false)"""
 
 # Bottom-up index of the merged particle table.
 INCREMENTAL_INDEX_UPDATE = f"""WITH {_CANDIDATES},

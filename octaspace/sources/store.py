@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     fs, base = _fs(spark, f"{root}/{name}")
     if not fs.exists(base):

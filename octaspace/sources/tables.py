@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from octaspace.session import table_path
 from octaspace.sources.schemas import SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A delivered file does not carry the declared columns and types."""
 
@@ -17,17 +22,27 @@ class SchemaMismatch(ValueError):
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
 
-    With ``check=True`` the file's own schema must hold every declared column
+    With ``check=True`` the schema of each file must hold every declared column
     with the declared type (nullability aside), else ``SchemaMismatch``.
     Reading with the declared schema keeps column pruning and filter pushdown.
     """
     schema = SCHEMAS[name]
     path = table_path(tables_dir, name)
     if check:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        check_files(spark, spark.read.schema(schema).parquet(path).inputFiles(), schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def check_files(spark: SparkSession, files: list[str], declared) -> None:
+    """Raise ``SchemaMismatch`` if any Parquet file lacks a declared column or has it in another type.
+
+    Only footers are read, each by a task of its own.
+    """
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, declared, file)
+
+
 def check_schema(found, declared, where: str = "") -> None:
     have = {f.name: f.dataType for f in found.fields}
     problems = []

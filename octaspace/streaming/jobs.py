@@ -23,8 +23,8 @@ from octaspace.functions.keys import add_zkey, all_finite
 from octaspace.operators import builders
 from octaspace.session import storage_dir
 from octaspace.sources.schemas import FEED_SCHEMA
-from octaspace.sources.store import latest_path, publish, read_latest
-from octaspace.sources.tables import bad_reason
+from octaspace.sources.store import exists, latest_path, publish, read_latest
+from octaspace.sources.tables import bad_reason, check_files
 
 FEED_GLOB = "point_feed*.parquet"
 LATEST_COLS = ("id", "x", "y", "z", "run_id", "observed_at", "seq")
@@ -36,7 +36,13 @@ def _root(spark: SparkSession, name: str, landing_dir: str) -> str:
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
-    """The feed files in ``landing_dir`` as a stream, one or more files per micro-batch."""
+    """The feed files in ``landing_dir`` as a stream, one or more files per micro-batch.
+
+    Every file there must have the declared schema, else ``SchemaMismatch`` is
+    raised before any of them is processed.
+    """
+    present = spark.read.schema(FEED_SCHEMA).option("pathGlobFilter", glob).parquet(landing_dir).inputFiles()
+    check_files(spark, present, FEED_SCHEMA)
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("pathGlobFilter", glob)
@@ -52,6 +58,13 @@ def _run(writer, name: str):
     return q
 
 
+def _sunk(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a file sink has written to ``path``; empty when no batch has run yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_ingest_point_feed(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
     """Append clean positions (copies dropped, across batches too) and quarantine bad records.
 
@@ -71,10 +84,7 @@ def stream_ingest_point_feed(spark: SparkSession, landing_dir: str, glob: str =
             "checkpointLocation", f"{root}/_checkpoints/{name}"
         ).outputMode("append")
         _run(w, name)
-    try:
-        return spark.read.schema(FEED_SCHEMA).parquet(f"{root}/positions")
-    except Exception:
-        return spark.createDataFrame([], FEED_SCHEMA)
+    return _sunk(spark, f"{root}/positions", FEED_SCHEMA)
 
 
 def stream_cell_counts(spark: SparkSession, landing_dir: str, depth: int = 6, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
@@ -101,6 +111,12 @@ def _latest_updates(src: DataFrame) -> DataFrame:
     )
 
 
+def _once(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """A micro-batch's changed positions, stored, so that its state is worked out only once."""
+    changed = batch.select(*LATEST_COLS)
+    return spark.read.schema(changed.schema).parquet(publish(changed, root, "changes"))
+
+
 def _upsert(spark: SparkSession, root: str, name: str, changed: DataFrame) -> DataFrame:
     """New version of keyed table ``name``: changed ids replaced, others kept."""
     if latest_path(spark, root, name) is None:
@@ -122,7 +138,7 @@ def stream_latest_positions(spark: SparkSession, landing_dir: str, glob: str = F
     updates = _latest_updates(feed_stream(spark, landing_dir, glob, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, root, "latest", batch.select(*LATEST_COLS))
+        _upsert(spark, root, "latest", _once(spark, root, batch))
 
     _run(updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint"), "latest")
     if latest_path(spark, root, "latest") is None:
@@ -153,10 +169,7 @@ def stream_windowed_cell_counts(
         "checkpointLocation", f"{root}/_checkpoint"
     ).outputMode("append")
     _run(w, "windowed")
-    try:
-        return spark.read.parquet(f"{root}/counts")
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, cell string, n bigint")
+    return _sunk(spark, f"{root}/counts", out.schema)
 
 
 def stream_index_refresh(
@@ -172,7 +185,7 @@ def stream_index_refresh(
     updates = _latest_updates(feed_stream(spark, landing_dir, glob, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = _upsert(spark, root, "latest", batch.select(*LATEST_COLS))
+        latest = _upsert(spark, root, "latest", _once(spark, root, batch))
         idx = builders.index_bottom_up(latest.select("id", "x", "y", "z"), capacity, max_levels)
         publish(idx.select("id", F.col("cell").alias("cube")), root, "index")
 

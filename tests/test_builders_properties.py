@@ -158,7 +158,7 @@ def test_grouped_deep_builds_compile(spark, clustered, strict_codegen):
     # Per-group depth bounds reaching the deeper level stages, as requested builds use.
     pts = clustered.withColumn("g", F.col("id") % 3).withColumn("L", F.lit(25))
     for build in (index_bottom_up, index_bounded):
-        idx = build(pts, 5, "L", groups=["g"], levels_bound=25, group_count=3)
+        idx = build(pts, 5, "L", groups=["g"], levels_bound=25)
         assert idx.count() == pts.count()
 
 
