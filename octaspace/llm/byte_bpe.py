@@ -26,8 +26,8 @@ from octaspace.llm.frames import append_columns, map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of documents whose new pieces are merged together, and words remembered by a task.
-STRETCH_BYTES = 12_000_000
-REMEMBERED_WORDS = 250_000
+STRETCH_BYTES = 7_000_000
+REMEMBERED_WORDS = 200_000
 #: Stands for the rank of a pair that never merges.
 NO_RANK = np.int32(2**31 - 1)
 
@@ -41,19 +41,22 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(rows[0][0])
 
 
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Id of each token."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, rank_file.splitlines()))}
+
+
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in token_ranks(rank_file).items()}
+
+
 class MergeTable:
-    """Token bytes by id, and the id that each mergeable pair of ids becomes."""
+    """The id that each mergeable pair of ids becomes."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {}
-        for line in rank_file.splitlines():
-            if line:
-                token, rank = line.split()
-                ranks[base64.b64decode(token)] = int(rank)
+        ranks = token_ranks(rank_file)
         self.size = max(ranks.values()) + 1
-        self.tokens = [b""] * self.size
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = {}
         for token, rank in ranks.items():
@@ -208,9 +211,6 @@ class Encoder:
             for text, w in zip(texts, whole)
         ]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.table.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
 
 @lru_cache(maxsize=1)
 def _encoder(rank_file: bytes, pattern: str) -> Encoder:
@@ -239,8 +239,8 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", out: str = "dec
     spread = encoded.sparkSession.sparkContext.broadcast(read_ranks(encoded.sparkSession, rank_path))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        decoder = _encoder(spread.value, SPLIT_PATTERN)
-        found = [decoder.decode(x or b"") for x in batch.column(ids).to_pylist()]
+        token = _tokens(spread.value).__getitem__
+        found = [b"".join(map(token, np.frombuffer(x or b"", dtype="<u4").tolist())) for x in batch.column(ids).to_pylist()]
         yield append_columns(batch, {out: pa.array(found, pa.binary())})
 
     return map_batches(encoded, run, f"{out} binary")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from octaspace.session import checkpoint_dir
 
 #: Bytes of column data handed to an operator at once; one longer row is handed over alone.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 4_000_000
 
 
 def append_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
@@ -55,6 +55,8 @@ def map_batches(df: DataFrame, run: Callable[[pa.RecordBatch], Iterator[pa.Recor
         for batch in batches:
             for part in pieces(batch, limit):
                 yield from run(part)
+            # Workers outlive their tasks and share the executor's memory.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(over, T.StructType.fromDDL(ddl) if only else added(df.schema, ddl))
 
