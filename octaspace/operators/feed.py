@@ -40,14 +40,11 @@ def count_points(feed: DataFrame) -> DataFrame:
     per_seq = feed.groupBy("seq").agg(
         F.count(F.lit(1)).alias("copies"), F.first("id").alias("id"), F.max(all_finite("x", "y", "z")).alias("ok")
     )
-    ids = per_seq.where("ok").groupBy("id").agg(F.count(F.lit(1)).alias("npos"))
-    totals = per_seq.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("ok"), 1)).alias("positions"),
+    per_id = per_seq.groupBy("id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("ok"), 1)).alias("positions")
     )
-    particles = ids.agg(F.count(F.lit(1)).alias("particles"))
-    return totals.crossJoin(particles)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "records", "positions")]
+    return per_id.agg(*totals, F.count(F.when(F.col("positions") > 0, 1)).alias("particles"))
 
 
 def feed_quality(feed: DataFrame, runs: DataFrame, late_us: int = HOUR_US) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.operators import builders, maintenance, stats
+from octaspace.operators import builders, maintenance, shapes, stats
 from octaspace.plans.common import cell_index, depth_bound, feed_positions, stored_points
 from octaspace.session import storage_dir
 from octaspace.sources.sinks import store_index, store_table
@@ -55,40 +55,43 @@ def scan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select("id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
 
 
-def _top_down_rows(points: DataFrame, capacity, max_levels, groups=()) -> DataFrame:
+def _top_down_rows(points: DataFrame, capacity, max_levels) -> DataFrame:
     """Adaptive and bounded cells from one pass, as one row per (point, strategy)."""
-    top = builders.index_adaptive_and_bounded(points, capacity, max_levels, groups)
+    top = builders.index_adaptive_and_bounded(points, capacity, max_levels)
     tagged = F.array(
         *[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("cell")) for s in ("adaptive", "bounded")]
     )
     return top.select(*points.columns, F.inline(tagged))
 
 
-def _all_strategies(points: DataFrame, capacity, max_levels, groups=(), bottom=None) -> DataFrame:
-    """All three indexes of ``points`` tagged by strategy: adaptive and bounded
-    share one pass; ``bottom`` is an already built bottom-up index, if any."""
-    if bottom is None:
-        bottom = builders.index_bottom_up(points, capacity, max_levels, groups)
+def _all_strategies(points: DataFrame, capacity, max_levels) -> DataFrame:
+    """All three indexes of ``points`` tagged by strategy: adaptive and bounded share one pass."""
+    bottom = builders.index_bottom_up(points, capacity, max_levels)
     bottom = bottom.select(*points.columns, "cell", F.lit("bottom_up").alias("strategy"))
-    return _top_down_rows(points, capacity, max_levels, groups).unionByName(bottom)
+    return _top_down_rows(points, capacity, max_levels).unionByName(bottom)
 
 
 def compare_strategies(spark: SparkSession, tables_dir: str, capacity: int = 1000, store: bool = True) -> DataFrame:
     """Build all three indexes of the stored points and compare their shapes.
 
     The depth bound is estimated from the point count. The bottom-up index is
-    stored keyed by (cube, id).
+    built and stored keyed by (cube, id); the shapes of the others follow from
+    cell counts.
     """
     pts = stored_points(spark, tables_dir)
     bound = depth_bound(pts)
-    bottom = builders.index_bottom_up(pts, capacity, bound)
+    counted = STRATEGIES
     if store:
-        # Build the bottom-up index once: store it and compare the stored copy.
+        bottom = builders.index_bottom_up(pts, capacity, bound)
         out = bottom.select(F.col("cell").alias("cube"), "id", *[F.col(a).cast("float").alias(a) for a in "xyz"])
         stored = store_index(spark, out, storage_dir(spark), name="compared_index")
-        bottom = stored.select(F.col("cube").alias("cell"), "id", *[F.col(a).cast("double").alias(a) for a in "xyz"])
-    shapes = stats.index_shape(_all_strategies(pts, capacity, bound, bottom=bottom), capacity, keys=["strategy"])
-    return shapes.select(
+        counted = ("adaptive", "bounded")
+    cells = shapes.cell_sizes(pts, [capacity], bound, counted)
+    if store:
+        kept = stored.groupBy(F.col("cube").alias("cell")).agg(F.count(F.lit(1)).alias("occ"))
+        cells = cells.unionByName(kept.withColumns({"strategy": F.lit("bottom_up"), "max_node_size": F.lit(capacity)}))
+    found = stats.shape_of_cells(cells, "max_node_size", keys=["strategy"])
+    return found.select(
         "strategy", "points", "cells", "depth_min", "depth_max", "depth_mean", "largest_cell", "overfull_cells", "root_rows"
     )
 
@@ -108,18 +111,11 @@ def strategy_disagreements(spark: SparkSession, tables_dir: str, capacity: int =
 
 
 def capacity_sweep(spark: SparkSession, tables_dir: str, capacities=SWEEP_CAPACITIES) -> DataFrame:
-    """Index shapes of all three builders at several capacities, in one grouped build.
-
-    Each point is replicated once per capacity and the builders count per
-    (capacity, cell), so every capacity is built in the same plan.
-    """
+    """Index shapes of all three builders at several capacities, all read from one set of cell counts."""
     pts = stored_points(spark, tables_dir)
-    bound = depth_bound(pts)
-    caps = F.array(*[F.lit(int(c)) for c in capacities])
-    swept = pts.select("id", "x", "y", "z", F.explode(caps).alias("max_node_size"))
-    idx = _all_strategies(swept, "max_node_size", bound, groups=["max_node_size"])
-    shapes = stats.index_shape(idx, "max_node_size", keys=["strategy", "max_node_size"])
-    return shapes.select(
+    cells = shapes.cell_sizes(pts, capacities, depth_bound(pts))
+    found = stats.shape_of_cells(cells, "max_node_size", keys=["strategy", "max_node_size"])
+    return found.select(
         "strategy", F.col("max_node_size").cast("int"), "cells", "depth_max", "largest_cell", "overfull_cells"
     )
 
