@@ -1,8 +1,8 @@
 """Builder properties and an independent level-by-level cross-check.
 
-The cross-check composes the per-level operators the way the original
-recursion does: count per cell, attach counts, split overfull cells, refine
-them one level and union the settled parts. It shares no code with the
+The cross-check composes the per-level operators one level at a time: count
+per cell, attach counts, split overfull cells, refine them one level and union
+the settled parts. It shares no code with the
 histogram plan of the builders.
 """
 
