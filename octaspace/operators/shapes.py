@@ -20,7 +20,7 @@ from octaspace.session import checkpoint_dir
 LEVELS_AT_ONCE = 10
 
 
-def split_counts(keyed: DataFrame, last: int, least: int) -> DataFrame:
+def split_counts(keyed: DataFrame, last: int, least: int | Column, groups: Sequence[str] = (), group_last: Column | None = None) -> DataFrame:
     """Points per part of every cell at depths 0..``last`` that holds more than ``least``, and of the root.
 
     ``keyed`` has the counting key ``_key`` and the refinement key ``_fine`` of
@@ -28,24 +28,32 @@ def split_counts(keyed: DataFrame, last: int, least: int) -> DataFrame:
     of both: ``next`` (empty below the last level) and ``digit``. ``n`` is its
     size, ``n_node`` that of the cell and ``n_next`` that of the child cell that
     the counting key leads to. A cell has at most 64 parts.
+
+    With ``groups``, columns without nulls, each group of points is counted on its
+    own; ``least`` and ``group_last``, its own last depth, may then be among them.
     """
-    rows = keyed.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("_key", "_fine")])
+    ends = F.lit(last) if group_last is None else group_last
+    rows = keyed.select(*groups, *[F.coalesce(c, F.lit("")).alias(c) for c in ("_key", "_fine")])
     found = None
     for first in range(0, last + 1, LEVELS_AT_ONCE):
         end = min(first + LEVELS_AT_ONCE, last + 1)
-        cut = rows.select(F.left("_key", F.lit(end)).alias("_key"), F.left("_fine", F.lit(end)).alias("_fine"))
-        cells = cut.groupBy("_key", "_fine").agg(F.count(F.lit(1)).alias("n"))
-        levels = cells.select("*", F.explode(F.sequence(F.lit(first), F.lit(end - 1))).alias("d"))
+        cut = rows.where(ends >= first).select(*groups, F.left("_key", F.lit(end)).alias("_key"), F.left("_fine", F.lit(end)).alias("_fine"))
+        cells = cut.groupBy(*groups, "_key", "_fine").agg(F.count(F.lit(1)).alias("n"))
+        levels = cells.select("*", F.explode(F.sequence(F.lit(first), F.least(F.lit(end - 1), ends))).alias("d"))
         after = F.col("d") + 1
         parts = levels.select(
+            *groups,
             F.left("_key", F.col("d")).alias("node"),
             F.substring("_key", after, F.lit(1)).alias("next"),
             F.substring("_fine", after, F.lit(1)).alias("digit"),
             "n",
         )
-        sizes = parts.groupBy("node", "next", "digit").agg(F.sum("n").alias("n"))
+        sizes = parts.groupBy(*groups, "node", "next", "digit").agg(F.sum("n").alias("n"))
         sizes = sizes.withColumns(
-            {"n_node": F.sum("n").over(Window.partitionBy("node")), "n_next": F.sum("n").over(Window.partitionBy("node", "next"))}
+            {
+                "n_node": F.sum("n").over(Window.partitionBy(*groups, "node")),
+                "n_next": F.sum("n").over(Window.partitionBy(*groups, "node", "next")),
+            }
         ).where((F.length("node") == 0) | (F.col("n_node") > least))
         if last >= LEVELS_AT_ONCE:
             # The next levels are counted for points of overfull cells only.
@@ -53,24 +61,23 @@ def split_counts(keyed: DataFrame, last: int, least: int) -> DataFrame:
             sizes = sizes.checkpoint()
         found = sizes if found is None else found.unionByName(sizes)
         if end <= last:
-            deeper = sizes.where((F.length("node") == end - 1) & (F.col("n_next") > least))
+            deeper = sizes.where((F.length("node") == end - 1) & (F.col("n_next") > least) & (ends >= end))
             if deeper.isEmpty():
                 break
-            crowded = deeper.select(F.concat("node", "next").alias("_cell")).distinct()
-            rows = rows.withColumn("_cell", F.left("_key", F.lit(end))).join(crowded, "_cell", "left_semi").drop("_cell")
+            crowded = deeper.select(*groups, F.concat("node", "next").alias("_cell")).distinct()
+            rows = rows.withColumn("_cell", F.left("_key", F.lit(end))).join(crowded, [*groups, "_cell"], "left_semi").drop("_cell")
     return found
 
 
-def _top_down_cell(capacity: Column, max_levels: int) -> Column:
+def _top_down_cell(capacity: Column, max_levels: Column) -> Column:
     depth = F.length("node")
-    if max_levels == 0:
-        return F.when(depth == 0, F.lit(""))
     settled = (F.col("n_next") <= capacity) | (depth == max_levels - 1)
     inner = (F.col("n_node") > capacity) & (depth < max_levels) & settled
-    return F.when((depth == 0) & (F.col("n_node") <= capacity), F.lit("")).when(inner, F.concat("node", "digit"))
+    whole = (depth == 0) & ((F.col("n_node") <= capacity) | (max_levels == 0))
+    return F.when(whole, F.lit("")).when(inner, F.concat("node", "digit"))
 
 
-def _bottom_up_cell(capacity: Column, max_levels: int) -> Column:
+def _bottom_up_cell(capacity: Column, max_levels: Column) -> Column:
     depth = F.length("node")
     settled = (F.col("n_next") <= capacity) | (depth == max_levels)
     return F.when(settled & (depth == 0), F.lit("")).when(settled & (F.col("n_node") > capacity), F.concat("node", "digit"))
@@ -96,13 +103,46 @@ def cell_sizes(
         deepest = max(down.values())
         keyed = add_zkey(points.select("x", "y", "z"), "_key", max(deepest, 1), absolute=True)
         parts = split_counts(keyed.select("_key", F.col("_key").alias("_fine")), max(deepest, 1) - 1, least)
-        found.append((parts, [(name, _top_down_cell(capacity, depth)) for name, depth in down.items()]))
+        found.append((parts, [(name, _top_down_cell(capacity, F.lit(depth))) for name, depth in down.items()]))
     if "bottom_up" in strategies:
         keyed = add_zkey(add_zkey(points.select("x", "y", "z"), "_key", max_levels), "_fine", max_levels + 1, absolute=True)
-        found.append((split_counts(keyed, max_levels, least), [("bottom_up", _bottom_up_cell(capacity, max_levels))]))
+        found.append((split_counts(keyed, max_levels, least), [("bottom_up", _bottom_up_cell(capacity, F.lit(max_levels)))]))
     rows = None
     for parts, cells in found:
         each = F.inline(F.array(*[F.struct(F.lit(name).alias("strategy"), cell.alias("cell")) for name, cell in cells]))
         part = parts.select("*", sizes).select("max_node_size", "n", each).where(F.col("cell").isNotNull())
         rows = part if rows is None else rows.unionByName(part)
     return rows.groupBy("strategy", "max_node_size", "cell").agg(F.sum("n").alias("occ"))
+
+
+def requested_cell_sizes(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """``request_id``, ``cell`` and ``n``: the cells of the index that each request asks for.
+
+    ``points`` has finite doubles x, y, z and the ``scope`` it belongs to.
+    ``requests``, a small table, has ``request_id``, ``scope``, ``bottom_up``
+    (else top-down), ``max_node_size`` and ``max_levels``, none of them null. A
+    scope is counted once for all its top-down requests, and once for each
+    depth bound of its bottom-up ones, whose keys depend on it.
+    """
+    found = None
+    for upward in (False, True):
+        wanted = requests.where(F.col("bottom_up") == upward).drop("bottom_up")
+        same = ["scope", "max_levels"] if upward else ["scope"]
+        last = F.max("max_levels") if upward else F.greatest(F.max("max_levels"), F.lit(1)) - 1
+        builds = wanted.groupBy(*same).agg(F.min("max_node_size").alias("least"), last.alias("last"))
+        deepest = builds.agg(F.max("last")).first()[0]
+        if deepest is None:
+            continue
+        keyed = points.select("scope", "x", "y", "z").join(builds, "scope")
+        if upward:
+            keyed = add_zkey(keyed.withColumn("_below", F.col("max_levels") + 1), "_key", "max_levels")
+            keyed = add_zkey(keyed, "_fine", "_below", absolute=True)
+        else:
+            keyed = add_zkey(keyed, "_key", deepest + 1, absolute=True).withColumn("_fine", F.col("_key"))
+        parts = split_counts(keyed, deepest, F.col("least"), [*same, "least", "last"], F.col("last")).drop("least", "last")
+        cell = (_bottom_up_cell if upward else _top_down_cell)(F.col("max_node_size"), F.col("max_levels"))
+        part = parts.join(wanted, same).select("request_id", cell.alias("cell"), "n").where(F.col("cell").isNotNull())
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        found = requests.select("request_id", F.lit("").alias("cell"), F.lit(0).cast("long").alias("n")).limit(0)
+    return found.groupBy("request_id", "cell").agg(F.sum("n").alias("n"))

@@ -23,11 +23,13 @@ from octaspace.functions.keys import add_zkey, all_finite
 from octaspace.operators import builders
 from octaspace.session import storage_dir
 from octaspace.sources.schemas import FEED_SCHEMA
-from octaspace.sources.store import exists, latest_path, publish, read_latest
+from octaspace.sources.store import committed_versions, exists, latest_path, publish, read_latest
 from octaspace.sources.tables import bad_reason, check_files
 
 FEED_GLOB = "point_feed*.parquet"
-LATEST_COLS = ("id", "x", "y", "z", "run_id", "observed_at", "seq")
+#: Most files in a micro-batch; each one costs a commit, and some jobs republish their table.
+FILES_PER_BATCH = 1000
+LATEST_SCHEMA = "id bigint, x double, y double, z double, run_id bigint, observed_at timestamp, seq bigint"
 
 
 def _root(spark: SparkSession, name: str, landing_dir: str) -> str:
@@ -35,7 +37,7 @@ def _root(spark: SparkSession, name: str, landing_dir: str) -> str:
     return f"{storage_dir(spark)}/streams/{name}-{tag}"
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The feed files in ``landing_dir`` as a stream, one or more files per micro-batch.
 
     Every file there must have the declared schema, else ``SchemaMismatch`` is
@@ -65,7 +67,7 @@ def _sunk(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_ingest_point_feed(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
+def stream_ingest_point_feed(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append clean positions (copies dropped, across batches too) and quarantine bad records.
 
     De-duplication keeps every seen ``seq`` in the state store, which is what
@@ -87,7 +89,7 @@ def stream_ingest_point_feed(spark: SparkSession, landing_dir: str, glob: str =
     return _sunk(spark, f"{root}/positions", FEED_SCHEMA)
 
 
-def stream_cell_counts(spark: SparkSession, landing_dir: str, depth: int = 6, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
+def stream_cell_counts(spark: SparkSession, landing_dir: str, depth: int = 6, glob: str = FEED_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running positions per depth-``depth`` cell; each micro-batch publishes the full counts."""
     root = _root(spark, f"cell_counts_d{depth}", landing_dir)
     src = feed_stream(spark, landing_dir, glob, files_per_batch)
@@ -103,47 +105,53 @@ def stream_cell_counts(spark: SparkSession, landing_dir: str, depth: int = 6, gl
     return read_latest(spark, root, "counts")
 
 
-def _latest_updates(src: DataFrame) -> DataFrame:
-    order = F.struct("observed_at", "seq")
-    win = F.max_by(F.struct("x", "y", "z", "run_id", "observed_at", "seq"), order)
-    return src.where(all_finite("x", "y", "z")).groupBy("id").agg(win.alias("w")).select(
-        "id", "w.x", "w.y", "w.z", "w.run_id", "w.observed_at", "w.seq"
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    """The reading with the latest observation time, then the highest seq, of each id."""
+    win = F.max_by(F.struct("x", "y", "z", "run_id", "observed_at", "seq"), F.struct("observed_at", "seq"))
+    return rows.groupBy("id").agg(win.alias("w")).select("id", "w.x", "w.y", "w.z", "w.run_id", "w.observed_at", "w.seq")
+
 
+def _changes(spark: SparkSession, root: str) -> str:
+    """Name of the table of changes since the newest version of the keyed table ``latest``."""
+    base = latest_path(spark, root, "latest")
+    return f"changes/{base.rsplit('v=', 1)[1] if base else 'start'}"
 
-def _once(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """A micro-batch's changed positions, stored, so that its state is worked out only once."""
-    changed = batch.select(*LATEST_COLS)
-    return spark.read.schema(changed.schema).parquet(publish(changed, root, "changes"))
 
+def latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed table under ``root`` as of the last micro-batch: its newest version and the changes since.
 
-def _upsert(spark: SparkSession, root: str, name: str, changed: DataFrame) -> DataFrame:
-    """New version of keyed table ``name``: changed ids replaced, others kept."""
-    if latest_path(spark, root, name) is None:
-        merged = changed
-    else:
-        current = read_latest(spark, root, name)
-        merged = current.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-    publish(merged, root, name)
-    return read_latest(spark, root, name)
+    The winner of an id does not depend on how often a change is read, so a
+    replayed micro-batch alters nothing.
+    """
+    base = latest_path(spark, root, "latest")
+    paths = [*([base] if base else []), *committed_versions(spark, root, _changes(spark, root))]
+    return _latest(spark.read.schema(LATEST_SCHEMA).parquet(*paths)) if paths else spark.createDataFrame([], LATEST_SCHEMA)
 
 
-def stream_latest_positions(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = 1) -> DataFrame:
+def _fold(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the keyed table with all changes in it, if there are any, and return it."""
+    if committed_versions(spark, root, _changes(spark, root)):
+        publish(latest_state(spark, root), root, "latest")
+    if latest_path(spark, root, "latest") is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return read_latest(spark, root, "latest", LATEST_SCHEMA)
+
+
+def stream_latest_positions(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Latest position per particle by observation time, upserted into a keyed table per micro-batch.
 
-    The state store keeps each id's best reading, so a late record only wins
-    if it was observed later; the update stream carries the changed ids.
+    A micro-batch adds only the positions of its own ids, so its cost does not
+    grow with the table; ``latest_state`` reads the table with these in place,
+    and they are folded into it once, when the files present are processed.
     """
     root = _root(spark, "latest", landing_dir)
-    updates = _latest_updates(feed_stream(spark, landing_dir, glob, files_per_batch))
+    src = feed_stream(spark, landing_dir, glob, files_per_batch).where(all_finite("x", "y", "z"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, root, "latest", _once(spark, root, batch))
+        publish(_latest(batch), root, _changes(spark, root))
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint"), "latest")
-    if latest_path(spark, root, "latest") is None:
-        return spark.createDataFrame([], "id bigint, x double, y double, z double, run_id bigint, observed_at timestamp, seq bigint")
-    return read_latest(spark, root, "latest")
+    _run(src.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint"), "latest")
+    return _fold(spark, root)
 
 
 def stream_windowed_cell_counts(
@@ -153,7 +161,7 @@ def stream_windowed_cell_counts(
     lateness: str = "1 hour",
     window: str = "1 hour",
     glob: str = FEED_GLOB,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Hourly per-cell counts by observation time; a window closes once the watermark
     (latest observation minus ``lateness``) passes its end, and later rows are dropped.
@@ -178,18 +186,19 @@ def stream_index_refresh(
     capacity: int = 1000,
     max_levels: int = 10,
     glob: str = FEED_GLOB,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep every particle's latest position and republish its bottom-up index after each micro-batch."""
     root = _root(spark, f"index_refresh_m{capacity}_l{max_levels}", landing_dir)
-    updates = _latest_updates(feed_stream(spark, landing_dir, glob, files_per_batch))
+    src = feed_stream(spark, landing_dir, glob, files_per_batch).where(all_finite("x", "y", "z"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = _upsert(spark, root, "latest", _once(spark, root, batch))
-        idx = builders.index_bottom_up(latest.select("id", "x", "y", "z"), capacity, max_levels)
+        publish(_latest(batch), root, _changes(spark, root))
+        # The build reads all positions several times, so they are folded first.
+        idx = builders.index_bottom_up(_fold(spark, root).select("id", "x", "y", "z"), capacity, max_levels)
         publish(idx.select("id", F.col("cell").alias("cube")), root, "index")
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint"), "index")
+    _run(src.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint"), "index")
     if latest_path(spark, root, "index") is None:
         return spark.createDataFrame([], "id bigint, cube string")
     return read_latest(spark, root, "index")

@@ -1,12 +1,15 @@
 """Streaming jobs over a landing folder of several feed files equal the batch answers."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from octaspace.plans import reference_sql as R
+from octaspace.sources.store import committed_versions
 from octaspace.streaming import jobs
 
 from frames import assert_same, duck, rows_of_duck, rows_of_spark
@@ -31,30 +34,59 @@ def landing(spark, sf0001):
 
 
 def test_stream_ingest_equals_batch(spark, landing, sf0001):
-    got = jobs.stream_ingest_point_feed(spark, landing)
+    got = jobs.stream_ingest_point_feed(spark, landing, files_per_batch=1)
     assert_same(rows_of_spark(got), rows_of_duck(duck(sf0001), R.INGEST_POINT_FEED))
-    again = jobs.stream_ingest_point_feed(spark, landing)
+    again = jobs.stream_ingest_point_feed(spark, landing, files_per_batch=1)
     assert again.count() == got.count()
 
 
 def test_stream_cell_counts(spark, landing, sf0001):
-    got = jobs.stream_cell_counts(spark, landing)
+    got = jobs.stream_cell_counts(spark, landing, files_per_batch=1)
     assert_same(rows_of_spark(got), rows_of_duck(duck(sf0001), R.CELL_COUNTS))
 
 
 def test_stream_latest_positions(spark, landing, sf0001):
-    got = jobs.stream_latest_positions(spark, landing)
+    got = jobs.stream_latest_positions(spark, landing, files_per_batch=1)
     assert_same(rows_of_spark(got), rows_of_duck(duck(sf0001), R.LATEST_POSITIONS))
-    assert_same(rows_of_spark(jobs.stream_latest_positions(spark, landing)), rows_of_spark(got))
+    assert_same(rows_of_spark(jobs.stream_latest_positions(spark, landing, files_per_batch=1)), rows_of_spark(got))
+
+
+def test_keyed_table_is_written_once_for_many_batches(spark, landing, sf0001):
+    root = jobs._root(spark, "latest", landing)
+    before = len(committed_versions(spark, root, "latest"))
+    assert before == 1
+    jobs.stream_latest_positions(spark, landing, files_per_batch=1)
+    assert len(committed_versions(spark, root, "latest")) == before, "nothing new, nothing written"
+    # A late file replaces only what was observed later.
+    feed = spark.read.parquet(os.path.join(landing, "point_feed-0.parquet"))
+    state = jobs.latest_state(spark, root).orderBy("id").limit(2).collect()
+    newer, older = state[0], state[1]
+    hour = dt.timedelta(hours=1)
+    late = [
+        (newer["id"], 0.5, 0.5, 0.5, None, newer["observed_at"] + hour, newer["observed_at"], 10**12, None),
+        (older["id"], 0.5, 0.5, 0.5, None, older["observed_at"] - hour, older["observed_at"], 10**12 + 1, None),
+    ]
+    late = spark.createDataFrame(late, feed.schema)
+    late.coalesce(1).write.parquet(os.path.join(landing, "late"))
+    part = [n for n in os.listdir(os.path.join(landing, "late")) if n.endswith(".parquet")][0]
+    extra = tempfile.mkdtemp(prefix="octaspace-landing-")
+    for name in os.listdir(landing):
+        if name.startswith("point_feed"):
+            shutil.copy(os.path.join(landing, name), extra)
+    jobs.stream_latest_positions(spark, extra, files_per_batch=2)
+    shutil.copy(os.path.join(landing, "late", part), os.path.join(extra, "point_feed-late.parquet"))
+    got = {r["id"]: r for r in jobs.stream_latest_positions(spark, extra).collect()}
+    assert got[newer["id"]]["seq"] == 10**12
+    assert got[older["id"]]["seq"] == older["seq"]
 
 
 def test_stream_index_refresh(spark, landing, sf0001):
-    got = jobs.stream_index_refresh(spark, landing)
+    got = jobs.stream_index_refresh(spark, landing, files_per_batch=1)
     assert_same(rows_of_spark(got), rows_of_duck(duck(sf0001), R.STREAM_INDEX_REFRESH))
 
 
 def test_stream_windowed_counts_are_closed_windows(spark, landing, sf0001):
-    got = jobs.stream_windowed_cell_counts(spark, landing)
+    got = jobs.stream_windowed_cell_counts(spark, landing, files_per_batch=1)
     exact = {(r[0], r[1]): r[2] for r in rows_of_duck(duck(sf0001), R.HOURLY_CELL_COUNTS)}
     rows = got.collect()
     assert rows, "some windows must close"
