@@ -31,6 +31,7 @@ ARTICLE = {"article", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Class, id or role values of boxes around an article's text.
 BOX = re.compile(
+    r"(?:(?:site|global|top|bottom|left|right|side|sticky|primary|secondary|reader|user|visitor)[-_])?"
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navigation|navbar|menu|sidebar|header|footer|comments?|complementary|contentinfo|search"
     r"|cookies?|notice|consent|newsletter|subscribe|signup|popup|modal|share|social|related|breadcrumbs?)(?:[-_]\w+)*",
     re.I,

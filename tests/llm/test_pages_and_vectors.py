@@ -24,6 +24,14 @@ def test_main_text():
     assert html_text.main_text(unmarked) == ("long text " * 12).strip() + "\nshort"
 
 
+def test_boxes_around_the_text_are_known_by_their_names():
+    body = "<p>" + "long text " * 12 + "</p>"
+    boxes = ("site-header", "left-sidebar", "top-ad", "reader-comments", "cookie-notice", "ads")
+    page = body + "".join(f"<section class='wide {name}'><p>{'boxed words ' * 12}</p></section>" for name in boxes)
+    assert html_text.main_text(page) == ("long text " * 12).strip()
+    assert html_text.main_text(f"<div class='with-sidebar main-text'>{body}</div>") == ("long text " * 12).strip()
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, 0), (1, PAGE, 0), (None, None, 0)], "page_id bigint, html string, text int")
     got = sorted((r["text"] for r in html_text.with_main_text(pages).collect()))
