@@ -32,3 +32,30 @@ def test_cells_equal_those_of_the_indexes(spark, max_levels):
 
 def test_no_points_have_no_cells(spark):
     assert shapes.cell_sizes(_points(spark).limit(0), CAPACITIES, 3).count() == 0
+
+
+REQUESTS = [
+    # request_id, scope, bottom_up, max_node_size, max_levels
+    (1, "all", False, 3, 30),
+    (2, "all", False, 20, 0),
+    (3, "some", False, 1, 2),
+    (4, "all", True, 3, 12),
+    (5, "some", True, 3, 0),
+    (6, "some", True, 1, 30),
+    (7, "all", True, 20, 2),
+    (8, "no such scope", True, 1, 3),
+]
+
+
+def test_requested_cells_equal_those_of_single_builds(spark):
+    points = _points(spark).checkpoint()
+    some = points.where("x > 0")
+    scoped = points.withColumn("scope", F.lit("all")).unionByName(some.withColumn("scope", F.lit("some")))
+    requests = spark.createDataFrame(REQUESTS, "request_id long, scope string, bottom_up boolean, max_node_size int, max_levels int")
+    got = {tuple(r) for r in shapes.requested_cell_sizes(scoped, requests).collect()}
+    want = set()
+    for request, scope, upward, capacity, levels in REQUESTS[:-1]:
+        index = builders.build_index(points if scope == "all" else some, "bottom_up" if upward else "bounded", capacity, levels)
+        want |= {(request, r[0], r[1]) for r in index.groupBy("cell").agg(F.count("*")).collect()}
+    assert got == want
+    assert shapes.requested_cell_sizes(scoped, requests.limit(0)).count() == 0
