@@ -62,3 +62,32 @@ def cell_geometry(index: DataFrame, cube: str = "cube") -> DataFrame:
     """One row per distinct cell of an index: depth, lower corner and edge length."""
     cells = index.select(cube).distinct()
     return cells.select(cube, *cell_box(cube))
+
+
+def cell_neighbours(counts: DataFrame, depth: int) -> DataFrame:
+    """Face-adjacent cells of each cell in ``counts`` (``cell`` of ``depth`` digits, ``n``), with both populations.
+
+    Each cell sends its count to the pairs it forms with its neighbours, so a
+    pair knows both after one aggregation and the counts are read once.
+    """
+    # The bits of one axis in all digits, coarsest first, are its grid coordinate.
+    bits = {"gx": "01010101", "gy": "00110011", "gz": "00001111"}
+    placed = counts.select("cell", "n", *[F.conv(F.translate("cell", "01234567", b), 2, 10).cast("long").alias(g) for g, b in bits.items()])
+    moves = [F.struct(*[(F.col(g) + (step if g == axis else 0)).alias(g) for g in bits]) for axis in bits for step in (-1, 1)]
+    near = placed.select("cell", "n", F.explode(F.array(*moves)).alias("to"))
+    near = near.where(F.least("to.gx", "to.gy", "to.gz") >= 0).where(F.greatest("to.gx", "to.gy", "to.gz") < 2**depth)
+    near = near.select("cell", "n", *[F.lpad(F.bin(f"to.{g}"), depth, "0").alias(g) for g in bits])
+
+    def digit(i):
+        x, y, z = (F.substring(g, i, F.lit(1)).cast("int") for g in bits)
+        return (x + 2 * y + 4 * z).cast("string")
+
+    key = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(max(depth, 1))), digit), "")
+    ends = near.select("cell", "n", key.alias("to")).select("cell", "n", F.least("cell", "to").alias("a"), F.greatest("cell", "to").alias("b"))
+    counted = [F.sum(F.when(F.col("cell") == F.col(c), F.col("n")).otherwise(0)).alias(f"n_{c}") for c in "ab"]
+    pairs = ends.groupBy("a", "b").agg(*counted)
+    sides = [
+        F.struct(F.col(p).alias("cell"), F.col(q).alias("neighbour"), F.col(f"n_{p}").alias("n"), F.col(f"n_{q}").alias("neighbour_n"))
+        for p, q in ("ab", "ba")
+    ]
+    return pairs.select(F.inline(F.array(*sides))).where(F.col("n") > 0)

@@ -49,12 +49,19 @@ def busiest(points: DataFrame, k: int = 10) -> DataFrame:
 def _pieces(points: DataFrame, depth: int) -> DataFrame:
     """Readings with their cell and ``piece``, the range partition that holds them.
 
+    """
+    keyed = add_zkey(points.select("id", "seq", "observed_at", "x", "y", "z"), "cell", depth).select("id", "seq", "observed_at", "cell")
+    return _cut(keyed, "id", "observed_at", "seq")
+
+
+def _cut(readings: DataFrame, *order: str) -> DataFrame:
+    """``readings`` in ranges of ``order``, with the number of each one's range in ``piece``.
+
     The table is stored, because ranges are sampled and would differ between two
     readers of the plan.
     """
-    spark = points.sparkSession
-    keyed = add_zkey(points.select("id", "seq", "observed_at", "x", "y", "z"), "cell", depth).select("id", "seq", "observed_at", "cell")
-    cut = keyed.repartitionByRange("id", "observed_at", "seq").withColumn("piece", F.spark_partition_id())
+    spark = readings.sparkSession
+    cut = readings.repartitionByRange(*order).withColumn("piece", F.spark_partition_id())
     return spark.read.schema(cut.schema).parquet(publish(cut, storage_dir(spark), "trajectory_pieces"))
 
 
@@ -103,3 +110,66 @@ def cell_transitions(points: DataFrame, depth: int = 4) -> DataFrame:
     moves = inner.unionByName(outer).where(F.col("from_cell") != F.col("to_cell"))
     per_id = moves.groupBy("from_cell", "to_cell", "id").agg(F.count(F.lit(1)).alias("c"))
     return per_id.groupBy("from_cell", "to_cell").agg(F.sum("c").cast("long").alias("moves"), F.count(F.lit(1)).alias("particles"))
+
+
+def _with_previous(points: DataFrame) -> DataFrame:
+    """``id`` and the readings ``now`` and ``before`` it, null for the first of an id.
+
+    A reading has ``observed_at``, x, y and z; of several at one time only that
+    with the highest seq counts. The first reading of a piece follows the last
+    one of the piece before.
+    """
+    single = points.groupBy("id", "observed_at").agg(F.max_by(F.struct("x", "y", "z"), "seq").alias("p"))
+    pieces = _cut(single.select("id", "observed_at", "p.x", "p.y", "p.z"), "id", "observed_at")
+    reading = F.struct("observed_at", "x", "y", "z")
+    local = Window.partitionBy("id", "piece").orderBy("observed_at")
+    inner = pieces.select("id", reading.alias("now"), F.lag(reading).over(local).alias("before")).where(F.col("before").isNotNull())
+    ends = pieces.groupBy("id", "piece").agg(F.min(reading).alias("now"), F.max(reading).alias("last"))
+    return inner.unionByName(ends.select("id", "now", F.lag("last").over(Window.partitionBy("id").orderBy("piece")).alias("before")))
+
+
+def _distance(a: str, b: str):
+    return F.sqrt(sum((F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) * (F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) for c in "xyz"))
+
+
+def trajectory_lengths(points: DataFrame) -> DataFrame:
+    """Per id: positions, first and last observation, path length, displacement and top speed (per second)."""
+    seconds = (F.unix_micros("now.observed_at") - F.unix_micros("before.observed_at")) / 1e6
+    steps = _with_previous(points).withColumn("step", _distance("now", "before")).withColumn("speed", F.col("step") / seconds)
+    per_id = steps.groupBy("id").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.min("now").alias("first"),
+        F.max("now").alias("last"),
+        F.coalesce(F.sum("step"), F.lit(0.0)).alias("path_length"),
+        F.max("speed").alias("top_speed"),
+    )
+    return per_id.select(
+        "id",
+        "positions",
+        F.col("first.observed_at").alias("first_observed"),
+        F.col("last.observed_at").alias("last_observed"),
+        "path_length",
+        _distance("last", "first").alias("displacement"),
+        "top_speed",
+    )
+
+
+def trajectory_snapshots(points: DataFrame, every_us: int = 86_400_000_000) -> DataFrame:
+    """Where each id was at every multiple of ``every_us`` since 1970 (midnights UTC), between its readings.
+
+    Coordinates are interpolated linearly in time; nothing is extrapolated.
+    """
+    now, before, at = F.unix_micros("now.observed_at"), F.unix_micros("before.observed_at"), F.col("at")
+    every = F.lit(every_us)
+    # The first reading of an id only counts for its own time.
+    first = F.coalesce(before - F.pmod(before, every) + every, now + F.pmod(-now, every))
+    last = now - F.pmod(now, every)
+    times = _with_previous(points).withColumns({"from": first, "to": last}).where(F.col("from") <= F.col("to"))
+    placed = times.select("id", "now", "before", F.explode(F.sequence("from", "to", every)).alias("at"))
+    share = (at - before) / (now - before)
+
+    def between(c: str):
+        a, b = F.col(f"before.{c}"), F.col(f"now.{c}")
+        return F.when(at == now, b).otherwise(a + (b - a) * share).alias(c)
+
+    return placed.select(F.timestamp_micros("at").alias("snapshot_at"), "id", *[between(c) for c in "xyz"])

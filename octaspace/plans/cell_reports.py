@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.operators import approx, feed as feed_ops, histogram
+from octaspace.operators import approx, cells, feed as feed_ops, histogram
 from octaspace.operators.cells import assign_cells as _assign
 from octaspace.plans.common import feed_positions, stored_points
 from octaspace.sources.tables import read_table
@@ -16,6 +16,11 @@ def cell_counts(spark: SparkSession, tables_dir: str, depth: int = 6) -> DataFra
     return histogram.cell_counts(feed_positions(spark, tables_dir), depth)
 
 
+def cell_neighbours(spark: SparkSession, tables_dir: str, depth: int = 6) -> DataFrame:
+    """Face-adjacent cells of every occupied cell at ``depth``, for smoothing densities across cell boundaries."""
+    return cells.cell_neighbours(cell_counts(spark, tables_dir, depth), depth)
+
+
 def rollup_cell_counts(spark: SparkSession, tables_dir: str, depth: int = 6) -> DataFrame:
     """Counts of every ancestor cell, derived from the depth-``depth`` histogram."""
     return histogram.rollup_cell_counts(feed_positions(spark, tables_dir), depth)

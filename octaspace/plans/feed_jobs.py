@@ -71,6 +71,16 @@ def cell_transitions(spark: SparkSession, tables_dir: str, depth: int = 4) -> Da
     return trajectories.cell_transitions(feed_positions(spark, tables_dir), depth)
 
 
+def trajectory_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each particle travelled, how far it got and how fast it moved."""
+    return trajectories.trajectory_lengths(feed_positions(spark, tables_dir))
+
+
+def trajectory_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each particle was at every midnight between its readings."""
+    return trajectories.trajectory_snapshots(feed_positions(spark, tables_dir))
+
+
 def ingest_point_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed with its declared schema (a mismatching file fails), drop
     copies, store the quarantine table and the clean positions table.

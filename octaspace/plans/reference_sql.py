@@ -484,3 +484,37 @@ latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
   FROM positions) WHERE r = 1),
 b AS ({grouped_builder_sql("pts AS (SELECT id, x, y, z, 1000 AS m, 10 AS lv FROM latest)", 'bottom_up')})
 SELECT id, cell AS cube FROM b"""
+
+_TRACK = f"""{POSITIONS},
+single AS (SELECT id, observed_at, epoch_us(observed_at) AS t, x, y, z FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, observed_at ORDER BY seq DESC) AS r FROM positions) WHERE r = 1),
+track AS (SELECT *, lag(t) OVER w AS t0, lag(x) OVER w AS x0, lag(y) OVER w AS y0, lag(z) OVER w AS z0
+  FROM single WINDOW w AS (PARTITION BY id ORDER BY observed_at))"""
+
+# Path length, displacement and top speed per particle.
+TRAJECTORY_LENGTHS = f"""WITH {_TRACK},
+steps AS (SELECT *, sqrt(pow(x - x0, 2) + pow(y - y0, 2) + pow(z - z0, 2)) AS step FROM track)
+SELECT id, count(*) AS positions, min(observed_at) AS first_observed, max(observed_at) AS last_observed,
+  coalesce(sum(step), 0) AS path_length,
+  sqrt(pow(arg_max(x, t) - arg_min(x, t), 2) + pow(arg_max(y, t) - arg_min(y, t), 2) + pow(arg_max(z, t) - arg_min(z, t), 2)) AS displacement,
+  max(step / ((t - t0) / 1e6)) AS top_speed
+FROM steps GROUP BY id"""
+
+# Interpolated positions at midnights.
+TRAJECTORY_SNAPSHOTS = f"""WITH {_TRACK},
+days AS (SELECT unnest(range((SELECT min(t) // 86400000000 FROM track), (SELECT max(t) // 86400000000 + 1 FROM track))) * 86400000000 AS m)
+SELECT make_timestamp(m) AT TIME ZONE 'UTC' AS snapshot_at, id,
+  CASE WHEN m = t THEN x ELSE x0 + (x - x0) * (m - t0) / (t - t0) END AS x,
+  CASE WHEN m = t THEN y ELSE y0 + (y - y0) * (m - t0) / (t - t0) END AS y,
+  CASE WHEN m = t THEN z ELSE z0 + (z - z0) * (m - t0) / (t - t0) END AS z
+FROM days JOIN track ON m = t OR (m > t0 AND m < t)"""
+
+# Occupied depth-6 cells and the cells that share a face with them.
+CELL_NEIGHBOURS = f"""WITH {POSITIONS},
+grid AS (SELECT {_g('x', 6)} & 63 AS gx, {_g('y', 6)} & 63 AS gy, {_g('z', 6)} & 63 AS gz, count(*) AS n FROM positions GROUP BY ALL),
+moves(dx, dy, dz) AS (VALUES (1, 0, 0), (-1, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1)),
+pairs AS (SELECT *, gx + dx AS hx, gy + dy AS hy, gz + dz AS hz FROM grid, moves)
+SELECT {zkey_sql(6, 'p.gx / 64.0', 'p.gy / 64.0', 'p.gz / 64.0')} AS cell, {zkey_sql(6, 'p.hx / 64.0', 'p.hy / 64.0', 'p.hz / 64.0')} AS neighbour,
+  p.n, coalesce(g.n, 0) AS neighbour_n
+FROM pairs p LEFT JOIN grid g ON g.gx = hx AND g.gy = hy AND g.gz = hz
+WHERE least(hx, hy, hz) >= 0 AND greatest(hx, hy, hz) < 64"""

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from octaspace.operators import builders, shapes
+from octaspace.operators import builders, cells, shapes
 
 CAPACITIES = (1, 3, 20)
 
@@ -59,3 +59,15 @@ def test_requested_cells_equal_those_of_single_builds(spark):
         want |= {(request, r[0], r[1]) for r in index.groupBy("cell").agg(F.count("*")).collect()}
     assert got == want
     assert shapes.requested_cell_sizes(scoped, requests.limit(0)).count() == 0
+
+
+def test_neighbours_at_the_coarsest_and_deepest_levels(spark):
+    def found(depth, *rows):
+        counts = spark.createDataFrame(list(rows), "cell string, n long")
+        return {tuple(r) for r in cells.cell_neighbours(counts, depth).collect()}
+
+    assert found(0, ("", 5)) == set()
+    # Cells 0 and 1 share a face; both have three neighbours in all.
+    assert found(1, ("0", 5), ("1", 2)) == {("0", "1", 5, 2), ("0", "2", 5, 0), ("0", "4", 5, 0), ("1", "0", 2, 5), ("1", "3", 2, 0), ("1", "5", 2, 0)}
+    corner = "7" * 30
+    assert found(30, (corner, 1)) == {(corner, corner[:-1] + d, 1, 0) for d in "653"}
