@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from octaspace.operators import encounters
 from octaspace.operators import feed as feed_ops
 from octaspace.operators import trajectories
 from octaspace.plans.common import feed, feed_positions
@@ -81,6 +82,11 @@ def trajectory_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trajectories.trajectory_snapshots(feed_positions(spark, tables_dir))
 
 
+def particle_encounters(spark: SparkSession, tables_dir: str, distance: float = 0.02, minutes: float = 10) -> DataFrame:
+    """Particles of one run that came close to each other, how often and how close."""
+    return encounters.encounters(feed_positions(spark, tables_dir), distance, minutes)
+
+
 def ingest_point_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed with its declared schema (a mismatching file fails), drop
     copies, store the quarantine table and the clean positions table.

@@ -518,3 +518,10 @@ SELECT {zkey_sql(6, 'p.gx / 64.0', 'p.gy / 64.0', 'p.gz / 64.0')} AS cell, {zkey
   p.n, coalesce(g.n, 0) AS neighbour_n
 FROM pairs p LEFT JOIN grid g ON g.gx = hx AND g.gy = hy AND g.gz = hz
 WHERE least(hx, hy, hz) >= 0 AND greatest(hx, hy, hz) < 64"""
+
+# Pairs of particles of one run with readings within 0.02 and ten minutes of each other.
+PARTICLE_ENCOUNTERS = f"""WITH {POSITIONS},
+p AS (SELECT id, run_id, epoch_us(observed_at) AS t, x, y, z FROM positions WHERE run_id IS NOT NULL),
+pairs AS (SELECT a.id AS id_a, b.id AS id_b, sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2)) AS apart
+  FROM p a JOIN p b ON a.run_id = b.run_id AND a.id < b.id AND abs(a.t - b.t) <= 600000000 AND abs(a.x - b.x) <= 0.021)
+SELECT id_a, id_b, count(*) AS contacts, min(apart) AS closest FROM pairs WHERE apart <= 0.02 GROUP BY ALL"""
