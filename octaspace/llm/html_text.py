@@ -10,6 +10,7 @@ between a surge and its dive is kept when the sum grows large enough on the way.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,6 +30,28 @@ RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title"}
 REMOVED = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "object", "audio", "video"}
 ARTICLE = {"article", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that leave the head open, and those that an end tag does not reach out of.
+IN_HEAD = {"html", "head", "base", "link", "meta", *RAW}
+CELLS = {"caption", "colgroup", "tbody", "thead", "tfoot", "tr", "td", "th"}
+INNER = {"table", "caption", "td", "th", "object", "button"}
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: What a start tag ends though it has no end tag, up to the innermost of some elements around it.
+IMPLIED = {name: [({"p"}, INNER)] for name in ENDS_PARAGRAPH}
+for _names, _ended, _bounds in (
+    ("li", {"li"}, ENDS_PARAGRAPH - {"address", "div", "p", "li"} | INNER),
+    ("dd dt", {"dd", "dt"}, ENDS_PARAGRAPH - {"address", "div", "p", "dd", "dt"} | INNER),
+    ("td th", {"td", "th", "caption"}, {"table", "tr"}),
+    ("tr", {"tr", "td", "th", "caption"}, {"table", "tbody", "thead", "tfoot"}),
+    ("tbody thead tfoot", CELLS, {"table"}),
+    ("option", {"option"}, {"select", "optgroup"}),
+    ("optgroup", {"option", "optgroup"}, {"select"}),
+):
+    for _name in _names.split():
+        IMPLIED.setdefault(_name, []).insert(0, (_ended, _bounds))
 #: Class, id or role values of boxes around an article's text.
 BOX = re.compile(
     r"(?:(?:site|global|top|bottom|left|right|side|sticky|primary|secondary|reader|user|visitor)[-_])?"
@@ -43,14 +66,82 @@ def _is_box(attributes: str) -> bool:
     return any(BOX.fullmatch(word) for found in NAMED.findall(attributes) for word in "".join(found).split())
 
 
+def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, tuple[int, bool]]]:
+    """Tags of ``html`` and where its elements end.
+
+    A tag is the span of text before it, whether it closes, its name and its
+    attributes; a last one without a name stands for the end of the page. An
+    element, by the place of its start tag, ends at the place of another tag,
+    which is its own end tag or not.
+    """
+    tags: list[tuple[int, int, bool, str, str]] = []
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    at = 0
+
+    def end(place: int, own: bool = False) -> None:
+        name, start = stack.pop(place)
+        count[name] -= 1
+        ends[start] = len(tags), own
+
+    def end_from(place: int, own: bool = False) -> None:
+        while len(stack) > place + 1:
+            end(-1)
+        end(place, own)
+
+    def end_implied(names: set[str], bounds: set[str]) -> None:
+        if not any(count[name] for name in names):
+            return
+        last = None
+        for place in range(len(stack) - 1, -1, -1):
+            if stack[place][0] in names:
+                last = place
+            elif stack[place][0] in bounds:
+                break
+        if last is not None:
+            end_from(last)
+
+    before = 0
+    while tag := TAG.search(html, at):
+        at = tag.end()
+        closing, name = bool(tag[1]), (tag[2] or "").lower()
+        if closing:
+            if count[name]:
+                bounds = {"table"} if name in CELLS else INNER if name not in ("table", *INNER) else set()
+                for place in range(len(stack) - 1, -1, -1):
+                    if stack[place][0] == name:
+                        # What is open within an inline element or a form may outlast it.
+                        (end if name in INLINE or name == "form" else end_from)(place, True)
+                        break
+                    if stack[place][0] in bounds:
+                        break
+        elif name in RAW:
+            found = re.compile(rf"</{re.escape(name)}\b", re.I).search(html, at)
+            at = found.start() if found else len(html)
+        elif name:
+            if name not in IN_HEAD:
+                end_implied({"head"}, set())
+            for names, bounds in IMPLIED.get(name, ()):
+                end_implied(names, bounds)
+            if name not in VOID and not tag[3].endswith("/"):
+                stack.append((name, len(tags)))
+                count[name] += 1
+        tags.append((before, tag.start(), closing, name, tag[3] or ""))
+        before = at
+    if stack:
+        end_from(0)
+    tags.append((before, len(html), True, "", ""))
+    return tags, ends
+
+
 def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
     """Lines of ``html``, the characters of each outside links, and whether it lies in an article."""
     lines: list[str] = []
     plain: list[int] = []
     within: list[bool] = []
     parts: list[str] = []
-    linked = depth = articles = at = 0
-    skipped = ""
+    linked = articles = 0
     in_link = False
 
     def end_line(blank: bool = False) -> None:
@@ -67,31 +158,21 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             plain.extend([0] * WINDOW)
             within.extend([False] * WINDOW)
 
-    while True:
-        tag = TAG.search(html, at)
-        if not skipped:
-            parts.append(html[at : tag.start() if tag else len(html)])
+    tags, ends = _tags(html)
+    # Place of the tag that ends the box being skipped, and whether that is its own end tag.
+    skipped, own = -1, False
+    for place, (start, stop, closing, name, attributes) in enumerate(tags):
+        if place <= skipped:
+            if name in ARTICLE and not closing and not articles:
+                skipped = -1
+            elif place < skipped or own:
+                continue
+        else:
+            parts.append(html[start:stop])
             if in_link:
                 linked += len(parts[-1])
-        if not tag:
-            break
-        at = tag.end()
-        if not tag[2]:
-            continue
-        closing, name = bool(tag[1]), tag[2].lower()
-        if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b", re.I).search(html, at)
-            at = end.start() if end else len(html)
+        if not name or name in RAW and not closing:
             continue
-        if skipped:
-            if name in ARTICLE and not closing and not articles:
-                skipped = ""
-            elif name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-                continue
-            else:
-                continue
         if name == "a":
             in_link = not closing
         elif name in ARTICLE:
@@ -102,11 +183,12 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             else:
                 end_line(blank=True)
                 articles += 1
-        elif name not in INLINE or _is_box(tag[3]):
-            boxed = not closing and not tag[3].endswith("/") and (name in REMOVED or name not in ("html", "body") and _is_box(tag[3]))
+            continue
+        boxed = place in ends and (name in REMOVED or name not in ("html", "body") and _is_box(attributes))
+        if boxed or name not in INLINE:
             end_line(blank=boxed)
-            if boxed:
-                skipped, depth = name, 1
+        if boxed:
+            skipped, own = ends[place]
     end_line()
     return lines, plain, within
 

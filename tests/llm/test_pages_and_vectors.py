@@ -32,6 +32,14 @@ def test_boxes_around_the_text_are_known_by_their_names():
     assert html_text.main_text(f"<div class='with-sidebar main-text'>{body}</div>") == ("long text " * 12).strip()
 
 
+def test_boxes_without_an_end_tag_end_where_html_ends_them():
+    for box in ("<img class=banner src=x>", "<hr class='footer-rule'>", "<input id=search>", "<p class=notice>Boxed", "<ul><li class=ad>Boxed<li>Item</ul>", "<p><span class=ad>Boxed</p>"):
+        item = "\nItem" if "Item" in box else ""
+        assert html_text.main_text(f"<article><p>Before</p>{box}<p>After</p><div>End</div></article>") == f"Before{item}\nAfter\nEnd"
+    assert html_text.main_text("<html><head><title>T</title><body><p>No end of the head") == "No end of the head"
+    assert html_text.main_text("<article>One <img class=banner src=x>line<table><tr><td class=ad>Boxed<td>Cell</table>End</article>") == "One line\nCell\nEnd"
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, 0), (1, PAGE, 0), (None, None, 0)], "page_id bigint, html string, text int")
     got = sorted((r["text"] for r in html_text.with_main_text(pages).collect()))
