@@ -10,6 +10,7 @@ between a surge and its dive is kept when the sum grows large enough on the way.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -135,8 +136,13 @@ def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, t
     return tags, ends
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of ``html``, the characters of each outside links, and whether it lies in an article."""
+def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], list[bool]]:
+    """Lines of ``html``, the characters of each outside links, and whether it lies in an article.
+
+    Boxes around the text are left out, by their element or their names. One
+    that is never closed ends where an article starts. If ``framed``, a box known
+    by its names alone is none when it holds an article.
+    """
     lines: list[str] = []
     plain: list[int] = []
     within: list[bool] = []
@@ -159,13 +165,30 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             within.extend([False] * WINDOW)
 
     tags, ends = _tags(html)
+    mains = [place for place in ends if tags[place][3] == "main"]
+    bodies = sorted(mains + [place for place in ends if tags[place][3] == "article" and not _is_box(tags[place][4])])
+    mains.sort()
+
+    def is_boxed(place: int) -> bool:
+        name, attributes = tags[place][3:]
+        if place not in ends or name in ("html", "body", "main") or not (name in REMOVED or _is_box(attributes)):
+            return False
+        # What holds the main element, or is a form around an article, is the frame of the page.
+        held = bodies if name == "form" or framed and name not in REMOVED else mains
+        after = bisect_right(held, place)
+        return after == len(held) or held[after] >= ends[place][0]
+
     # Place of the tag that ends the box being skipped, and whether that is its own end tag.
     skipped, own = -1, False
-    for place, (start, stop, closing, name, attributes) in enumerate(tags):
+    closed = -1
+    for place, (start, stop, closing, name, _) in enumerate(tags):
         if place <= skipped:
-            if name in ARTICLE and not closing and not articles:
-                skipped = -1
-            elif place < skipped or own:
+            if place < skipped and not own and place > closed and not closing:
+                if name in ARTICLE and not articles and not is_boxed(place):
+                    skipped = -1
+                elif place in ends and ends[place][1] and is_boxed(place):
+                    closed = ends[place][0]
+            if place < skipped or place == skipped and own:
                 continue
         else:
             parts.append(html[start:stop])
@@ -173,9 +196,10 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
                 linked += len(parts[-1])
         if not name or name in RAW and not closing:
             continue
+        boxed = is_boxed(place)
         if name == "a":
             in_link = not closing
-        elif name in ARTICLE:
+        elif name in ARTICLE and not boxed:
             if closing:
                 end_line()
                 articles = max(0, articles - 1)
@@ -184,7 +208,6 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
                 end_line(blank=True)
                 articles += 1
             continue
-        boxed = place in ends and (name in REMOVED or name not in ("html", "body") and _is_box(attributes))
         if boxed or name not in INLINE:
             end_line(blank=boxed)
         if boxed:
@@ -203,6 +226,9 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     if not html:
         return ""
     lines, plain, within = page_lines(html)
+    if not any(lines):
+        # A name like that of a box may belong to a frame around the whole page.
+        lines, plain, within = page_lines(html, framed=True)
     if not lines:
         return ""
     marked = any(within)

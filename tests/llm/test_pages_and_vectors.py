@@ -40,6 +40,23 @@ def test_boxes_without_an_end_tag_end_where_html_ends_them():
     assert html_text.main_text("<article>One <img class=banner src=x>line<table><tr><td class=ad>Boxed<td>Cell</table>End</article>") == "One line\nCell\nEnd"
 
 
+def test_articles_in_closed_boxes_stay_out():
+    main = "<article><p>Main text</p></article>"
+    for box in (
+        "<div id=comments><article class=comment><p>I disagree</p></article></div>",
+        "<aside><article><h3>Teaser</h3></article></aside>",
+        "<article class=comment><p>I disagree</p></article>",
+        "<aside><ul><li><article>Teaser</article></ul></aside>",
+    ):
+        assert html_text.main_text(main + box) == html_text.main_text(box + main) == "Main text"
+    # Boxes that are never closed, and names or forms around the whole page, hide no article.
+    for opening in ("<div class=menu>Menu", "<nav>Menu<div class=ad><article>Teaser</article></div>", "<div class=sidebar-right>"):
+        assert html_text.main_text(f"{opening}{main}") == "Main text"
+    for frame in ("form", "div class=sidebar-right"):
+        assert html_text.main_text(f"<{frame}>{main}</{frame.split()[0]}>") == "Main text"
+    assert html_text.main_text("<div class=menu-left><nav>Menu</nav><main>Main text</main></div>") == "Main text"
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, 0), (1, PAGE, 0), (None, None, 0)], "page_id bigint, html string, text int")
     got = sorted((r["text"] for r in html_text.with_main_text(pages).collect()))
