@@ -53,18 +53,41 @@ for _names, _ended, _bounds in (
 ):
     for _name in _names.split():
         IMPLIED.setdefault(_name, []).insert(0, (_ended, _bounds))
-#: Class, id or role values of boxes around an article's text.
-BOX = re.compile(
+#: Class, id or role values of boxes around an article's text, and those that are boxes inside an article too.
+BOX_NAME = (
     r"(?:(?:site|global|top|bottom|left|right|side|sticky|primary|secondary|reader|user|visitor)[-_])?"
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navigation|navbar|menu|sidebar|header|footer|comments?|complementary|contentinfo|search"
-    r"|cookies?|notice|consent|newsletter|subscribe|signup|popup|modal|share|social|related|breadcrumbs?)(?:[-_]\w+)*",
+    r"|cookies?|notice|consent|newsletter|subscribe|signup|popup|modal|share|social|related|breadcrumbs?)"
+)
+BOX = re.compile(BOX_NAME + r"(?:[-_]\w+)*", re.I)
+INNER_BOX = re.compile(
+    BOX_NAME + r"(?:[-_](?:\d+(?:x\d+)?|box|list|widget|container|wrap|wrapper|inner|outer|bar|block|area|section|panel|form|slot|unit|banner|notice|popup|modal|overlay"
+    r"|nav|menu|header|footer|items?|links?|buttons?|icons?|signup|posts?|articles?|stories|thread|top|bottom|left|right))*",
     re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADING = re.compile(r"\s*<(h[1-6])\b[^>]*>(.*?)</\1\b", re.S | re.I)
+#: Boxes inside an article that often have a heading that says the same.
+TITLED_BOX = re.compile(r"(?:\w+[-_])?(?:ads?|comments?|share|social|related|newsletter|subscribe|signup)(?![^\W_])", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
 
+def _is_title(ident: str, html: str, at: int) -> bool:
+    """Whether ``ident`` is made from the heading that starts the element whose content is at ``at``."""
+    heading = HEADING.match(html, at)
+    words = re.findall(r"[^\W_]+", unescape(TAG.sub("", heading[2])).lower()) if heading else []
+    return bool(words) and re.findall(r"[^\W_]+", ident.lower()) == words
 
-def _is_box(attributes: str) -> bool:
-    return any(BOX.fullmatch(word) for found in NAMED.findall(attributes) for word in "".join(found).split())
+
+def _is_box(name: str, attributes: str, html: str, at: int, inside: bool) -> bool:
+    """Whether an element is a box by its names; ``inside`` an article fewer names count."""
+    known = INNER_BOX if inside else BOX
+    for kind, *values in NAMED.findall(attributes):
+        for word in "".join(values).split():
+            if known.fullmatch(word):
+                if kind.lower() != "id" or name not in HEADINGS and (TITLED_BOX.match(word) and INNER_BOX.fullmatch(word) or not _is_title(word, html, at)):
+                    return True
+    return False
 
 
 def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, tuple[int, bool]]]:
@@ -165,13 +188,18 @@ def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], l
             within.extend([False] * WINDOW)
 
     tags, ends = _tags(html)
+
+    def is_named(place: int) -> bool:
+        name, attributes = tags[place][3:]
+        return _is_box(name, attributes, html, tags[place + 1][0], articles > 0 or name == "article")
+
     mains = [place for place in ends if tags[place][3] == "main"]
-    bodies = sorted(mains + [place for place in ends if tags[place][3] == "article" and not _is_box(tags[place][4])])
+    bodies = sorted(mains + [place for place in ends if tags[place][3] == "article" and not is_named(place)])
     mains.sort()
 
     def is_boxed(place: int) -> bool:
-        name, attributes = tags[place][3:]
-        if place not in ends or name in ("html", "body", "main") or not (name in REMOVED or _is_box(attributes)):
+        name = tags[place][3]
+        if place not in ends or name in ("html", "body", "main") or not (name in REMOVED or is_named(place)):
             return False
         # What holds the main element, or is a form around an article, is the frame of the page.
         held = bodies if name == "form" or framed and name not in REMOVED else mains

@@ -57,6 +57,19 @@ def test_articles_in_closed_boxes_stay_out():
     assert html_text.main_text("<div class=menu-left><nav>Menu</nav><main>Main text</main></div>") == "Main text"
 
 
+def test_sections_named_after_their_titles_stay():
+    for ident in ("related-work", "social-impact", "search-algorithms", "notice-period", "cookies", "header-files"):
+        title = ident.replace("-", " ").capitalize()
+        for name in ("section", "div"):
+            section = f"<{name} id={ident}><h2>{title}<a href=#{ident}>¶</a></h2><p>{'long text ' * 12}</p></{name}>"
+            want = f"{title}¶\n{('long text ' * 12).strip()}"
+            assert html_text.main_text(f"<article>{section}</article>") == html_text.main_text(section) == want
+        assert html_text.main_text(f"<article><h2 id={ident}>{title}</h2>Text</article>") == f"{title}\nText"
+    assert html_text.main_text("<article><section id=related-work><p>Earlier work</section></article>") == "Earlier work"
+    for box in ("ad-slot", "share-buttons", "related-posts", "newsletter-box", "comments", "ad-300x250", "reader-comments"):
+        assert html_text.main_text(f"<article>Text<div id={box}><h2>{box.replace('-', ' ').capitalize()}</h2>Boxed</div></article>") == "Text"
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, 0), (1, PAGE, 0), (None, None, 0)], "page_id bigint, html string, text int")
     got = sorted((r["text"] for r in html_text.with_main_text(pages).collect()))
