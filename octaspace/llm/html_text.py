@@ -31,6 +31,7 @@ RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title"}
 REMOVED = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "object", "audio", "video"}
 ARTICLE = {"article", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+CONTAINERS = {"div", "section", "td", "th"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that leave the head open, and those that an end tag does not reach out of.
 IN_HEAD = {"html", "head", "base", "link", "meta", *RAW}
@@ -90,22 +91,25 @@ def _is_box(name: str, attributes: str, html: str, at: int, inside: bool) -> boo
     return False
 
 
-def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, tuple[int, bool]]]:
-    """Tags of ``html`` and where its elements end.
+def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, tuple[int, bool]], list[int], dict[int, int]]:
+    """Tags of ``html``, where its elements end, the container before each tag, and the one around each container.
 
     A tag is the span of text before it, whether it closes, its name and its
     attributes; a last one without a name stands for the end of the page. An
     element, by the place of its start tag, ends at the place of another tag,
-    which is its own end tag or not.
+    which is its own end tag or not. A container is the place of its start tag,
+    or -1 for the page.
     """
     tags: list[tuple[int, int, bool, str, str]] = []
     ends: dict[int, tuple[int, bool]] = {}
-    stack: list[tuple[str, int]] = []
+    stack: list[tuple[str, int, int]] = []
+    holders: list[int] = []
+    around: dict[int, int] = {}
     count: Counter[str] = Counter()
     at = 0
 
     def end(place: int, own: bool = False) -> None:
-        name, start = stack.pop(place)
+        name, start, _ = stack.pop(place)
         count[name] -= 1
         ends[start] = len(tags), own
 
@@ -115,12 +119,15 @@ def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, t
         end(place, own)
 
     def end_implied(names: set[str], bounds: set[str]) -> None:
-        if not any(count[name] for name in names):
+        left = sum(count[name] for name in names)
+        if not left:
             return
         last = None
         for place in range(len(stack) - 1, -1, -1):
             if stack[place][0] in names:
-                last = place
+                last, left = place, left - 1
+                if not left:
+                    break
             elif stack[place][0] in bounds:
                 break
         if last is not None:
@@ -129,6 +136,7 @@ def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, t
     before = 0
     while tag := TAG.search(html, at):
         at = tag.end()
+        holders.append(stack[-1][2] if stack else -1)
         closing, name = bool(tag[1]), (tag[2] or "").lower()
         if closing:
             if count[name]:
@@ -149,18 +157,25 @@ def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, t
             for names, bounds in IMPLIED.get(name, ()):
                 end_implied(names, bounds)
             if name not in VOID and not tag[3].endswith("/"):
-                stack.append((name, len(tags)))
+                holder = stack[-1][2] if stack else -1
+                if name in CONTAINERS:
+                    around[len(tags)] = holder
+                    holder = len(tags)
+                stack.append((name, len(tags), holder))
                 count[name] += 1
         tags.append((before, tag.start(), closing, name, tag[3] or ""))
         before = at
+    holders.append(stack[-1][2] if stack else -1)
     if stack:
         end_from(0)
     tags.append((before, len(html), True, "", ""))
-    return tags, ends
+    return tags, ends, holders, around
 
 
-def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of ``html``, the characters of each outside links, and whether it lies in an article.
+def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], list[bool], list[int], dict[int, int]]:
+    """Lines of ``html``, the characters of each outside links, whether it lies in an article, and its container.
+
+    The last value is the container around each container; -1 is the page.
 
     Boxes around the text are left out, by their element or their names. One
     that is never closed ends where an article starts. If ``framed``, a box known
@@ -169,6 +184,7 @@ def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], l
     lines: list[str] = []
     plain: list[int] = []
     within: list[bool] = []
+    held: list[int] = []
     parts: list[str] = []
     linked = articles = 0
     in_link = False
@@ -181,13 +197,15 @@ def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], l
             lines.append(text)
             plain.append(max(0, len(text) - linked))
             within.append(articles > 0)
+            held.append(holders[place])
         linked = 0
         if blank and not articles:
             lines.extend([""] * WINDOW)
             plain.extend([0] * WINDOW)
             within.extend([False] * WINDOW)
+            held.extend([-1] * WINDOW)
 
-    tags, ends = _tags(html)
+    tags, ends, holders, around = _tags(html)
 
     def is_named(place: int) -> bool:
         name, attributes = tags[place][3:]
@@ -202,9 +220,9 @@ def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], l
         if place not in ends or name in ("html", "body", "main") or not (name in REMOVED or is_named(place)):
             return False
         # What holds the main element, or is a form around an article, is the frame of the page.
-        held = bodies if name == "form" or framed and name not in REMOVED else mains
-        after = bisect_right(held, place)
-        return after == len(held) or held[after] >= ends[place][0]
+        inner = bodies if name == "form" or framed and name not in REMOVED else mains
+        after = bisect_right(inner, place)
+        return after == len(inner) or inner[after] >= ends[place][0]
 
     # Place of the tag that ends the box being skipped, and whether that is its own end tag.
     skipped, own = -1, False
@@ -241,7 +259,29 @@ def page_lines(html: str, framed: bool = False) -> tuple[list[str], list[int], l
         if boxed:
             skipped, own = ends[place]
     end_line()
-    return lines, plain, within
+    # A div of one line is a paragraph of the container around it.
+    outer = set(around.values())
+    size = Counter(holder for holder, line in zip(held, lines) if line)
+    single = {holder for holder, n in size.items() if n == 1 and around.get(holder, -1) >= 0 and tags[holder][3] == "div" and holder not in outer}
+    return lines, plain, within, [around[holder] if holder in single else holder for holder in held], around
+
+
+def _beside(kept: list[tuple[int, int]], stretches: list[tuple[int, int]], lines: list[str], lengths: np.ndarray, held: list[int], around: dict[int, int], surge: int) -> list[tuple[int, int]]:
+    """``stretches`` that are in ``kept`` or lie in a container of the text there."""
+    running: set[int] = set()
+    for start, end in kept:
+        size: Counter[int] = Counter()
+        for i in range(start, end):
+            size[held[i]] += int(lengths[i])
+        running.update([max(size, key=size.__getitem__), *(holder for holder, n in size.items() if n >= surge)])
+    # What is anywhere in a container belongs to it; the page as a whole has only what is directly in it.
+    covered = set(running)
+    for holder in around:
+        if around[holder] >= 0 and around[holder] in covered:
+            covered.add(holder)
+    known = set(kept)
+    # Lines mostly in links are menus.
+    return [s for s in stretches if s in known or any(2 * lengths[i] > len(lines[i]) and held[i] in covered for i in range(*s))]
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
@@ -250,13 +290,15 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     In a page with an article element only its lines have length, and all that
     lies between surge and dive there is kept. Elsewhere text in links has no
     length, and when no window reaches ``surge``, the longest stretch is kept.
+    Short stretches in the container of a kept one are kept too: what parts them
+    from it is only a box inside the text.
     """
     if not html:
         return ""
-    lines, plain, within = page_lines(html)
+    lines, plain, within, held, around = page_lines(html)
     if not any(lines):
         # A name like that of a box may belong to a frame around the whole page.
-        lines, plain, within = page_lines(html, framed=True)
+        lines, plain, within, held, around = page_lines(html, framed=True)
     if not lines:
         return ""
     marked = any(within)
@@ -269,6 +311,8 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     kept = [s for s in stretches if marked or blocks[s[0] : s[1] + window - 1].max() >= surge]
     if not kept and stretches:
         kept = [max(stretches, key=lambda s: lengths[s[0] : s[1]].sum())]
+    if not marked and len(kept) < len(stretches):
+        kept = _beside(kept, stretches, lines, lengths, held, around, surge)
     return "\n".join(line for start, end in kept for line, inside in zip(lines[start:end], within[start:end]) if line and (inside or not marked))
 
 

@@ -70,6 +70,18 @@ def test_sections_named_after_their_titles_stay():
         assert html_text.main_text(f"<article>Text<div id={box}><h2>{box.replace('-', ' ').capitalize()}</h2>Boxed</div></article>") == "Text"
 
 
+def test_short_text_between_boxes_stays():
+    long, ad = "long text " * 12, "<div class=ad>Buy!</div>"
+    want = f"Title\n{long.strip()}\nShort part.\nCell\nThe end."
+    body = f"<h1>Title</h1>{ad}<p>{long}</p>{ad}<p>Short part.</p>{ad}<table><tr><td>Cell</table>{ad}<p>The end.</p>"
+    around = "<div><div>A site</div></div>" + ad, ad + "<div><p>Made by someone</p><p>In 2026</p></div><div id=footer>f</div>"
+    assert html_text.main_text(f"{around[0]}<div>{body}</div>{around[1]}") == want
+    assert html_text.main_text(f"<p>{long}</p>{ad}<p>The end.</p><footer>f</footer>") == f"{long.strip()}\nThe end."
+    paragraphs = f"<div>{long}</div><div>{long}</div>{ad}<div>The end.</div>"
+    assert html_text.main_text(f"<div>{paragraphs}</div>").endswith("\nThe end.")
+    assert html_text.main_text(f"<div><p>One.</p>{ad}<p>Two, longer.</p></div>") == "One.\nTwo, longer."
+
+
 def test_main_text_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, 0), (1, PAGE, 0), (None, None, 0)], "page_id bigint, html string, text int")
     got = sorted((r["text"] for r in html_text.with_main_text(pages).collect()))
