@@ -2,9 +2,9 @@
 
 A line's words that carry a digit are variable fields. The tree has a fixed
 depth: the number of words, then the leading words, lead to a leaf. A leaf's
-template is its most frequent line, and a line belongs to it when at least four
-fifths of its sections agree, so one more field may vary; any other line is a
-template of its own. Templates that occur in enough documents are boilerplate:
+template is its most frequent line, and a line of ten or more words belongs to
+it when at least four fifths of its sections agree, so one more field may vary;
+any other line is a template of its own. Templates that occur in enough documents are boilerplate:
 they stay in the first document and are dropped from the others.
 """
 
@@ -33,8 +33,10 @@ def line_rows(docs: DataFrame, ident: str, text: str, depth: int, min_words: int
     def cut(i: int) -> Column:
         return F.floor(F.col("n") * i / SECTIONS).cast("int")
 
+    # With a single word or none in a section, a fifth of a line is as much as its meaning.
+    loose = F.col("n") >= 2 * SECTIONS
     sections = {f"s{i}": F.xxhash64(F.slice("words", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(SECTIONS)}
-    return counted.select("doc", "id", "line", F.xxhash64("n", F.slice("words", 1, depth)).alias("leaf"), *(c.alias(n) for n, c in sections.items()))
+    return counted.select("doc", "id", "line", F.xxhash64("n", F.slice("words", 1, depth)).alias("leaf"), loose.alias("loose"), *(c.alias(n) for n, c in sections.items()))
 
 
 def recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_docs: int = 10, depth: int = 3, min_words: int = 3) -> DataFrame:
@@ -51,7 +53,7 @@ def recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     kinds = rows.groupBy("leaf", *sections).agg(F.count("*").alias("n"))
     models = kinds.groupBy("leaf").agg(F.max(F.struct("n", *sections)).alias("model"))
     agreeing = sum((F.col(s) == F.col(f"model.{s}")).cast("int") for s in sections)
-    template = F.when(agreeing >= SECTIONS - 1, F.col("leaf")).otherwise(F.xxhash64("leaf", *sections))
+    template = F.when(agreeing >= F.when(F.col("loose"), SECTIONS - 1).otherwise(SECTIONS), F.col("leaf")).otherwise(F.xxhash64("leaf", *sections))
     placed = settle(rows.join(models, "leaf").select("doc", "id", "line", template.alias("template")))
     users = placed.groupBy("template", "doc").agg(F.first("id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "doc")).alias("first")
