@@ -4,8 +4,9 @@ A line's words that carry a digit are variable fields. The tree has a fixed
 depth: the number of words, then the leading words, lead to a leaf. A leaf's
 template is its most frequent line, and a line of ten or more words belongs to
 it when at least four fifths of its sections agree, so one more field may vary;
-any other line is a template of its own. Templates that occur in enough documents are boilerplate:
-they stay in the first document and are dropped from the others.
+any other line is a template of its own. Templates that occur in enough documents are boilerplate,
+and so is a long line from its second document on: they stay in the first
+document and are dropped from the others.
 """
 
 from __future__ import annotations
@@ -16,19 +17,31 @@ from pyspark.sql import functions as F
 from octaspace.llm.frames import settle
 
 SECTIONS = 5
-FIELD = r"(?<!\S)[^\s0-9]*[0-9]\S*"
+#: Bytes from which a line is long. Unlike words, they also measure text without spaces.
+LONG = 40
+#: Scripts without spaces between words: there a field ends with its digits and Latin letters.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}，。、！？：；「」（）"
+FIELD = rf"(?<![^\s{UNSPACED}])[^\s0-9{UNSPACED}]*[0-9][^\s{UNSPACED}]*"
 
 
 def _document_key(ident: str, text: str) -> Column:
     return F.xxhash64(ident, text)
 
 
-def line_rows(docs: DataFrame, ident: str, text: str, depth: int, min_words: int) -> DataFrame:
-    """One row per distinct line of a document: its hash, its leaf and the hash of each section."""
+def line_rows(docs: DataFrame, ident: str, text: str, depth: int) -> DataFrame:
+    """One row per distinct line of a document: its hash, whether it is long, its leaf and the hash of each section.
+
+    Lines without a letter, such as blank ones, rules and brackets, are layout or
+    figures: they count only when they are long and hold a digit.
+    """
     lines = docs.select(_document_key(ident, text).alias("doc"), F.col(ident).alias("id"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-    plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", FIELD, "<*>")).otherwise(F.col("line"))
-    words = lines.select("doc", "id", F.xxhash64("line").alias("line"), F.split(F.trim(plain), r"\s+").alias("words"))
-    counted = words.withColumn("n", F.size("words")).where(F.col("n") >= min_words)
+    lines = lines.withColumn("long", F.octet_length("line") >= LONG)
+    lines = lines.where(F.col("line").rlike(r"\p{L}") | (F.col("long") & F.col("line").rlike("[0-9]")))
+    masked = lines.withColumn("masked", F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", FIELD, "<*>")).otherwise(F.col("line")))
+    # Without words around them the fields are the content.
+    plain = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).otherwise(F.col("line"))
+    words = masked.select("doc", "id", F.xxhash64("line").alias("line"), "long", F.split(F.trim(plain), r"\s+").alias("words"))
+    counted = words.withColumn("n", F.size("words"))
 
     def cut(i: int) -> Column:
         return F.floor(F.col("n") * i / SECTIONS).cast("int")
@@ -36,19 +49,24 @@ def line_rows(docs: DataFrame, ident: str, text: str, depth: int, min_words: int
     # With a single word or none in a section, a fifth of a line is as much as its meaning.
     loose = F.col("n") >= 2 * SECTIONS
     sections = {f"s{i}": F.xxhash64(F.slice("words", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(SECTIONS)}
-    return counted.select("doc", "id", "line", F.xxhash64("n", F.slice("words", 1, depth)).alias("leaf"), loose.alias("loose"), *(c.alias(n) for n, c in sections.items()))
+    return counted.select("doc", "id", "line", "long", F.xxhash64("n", F.slice("words", 1, depth)).alias("leaf"), loose.alias("loose"), *(c.alias(n) for n, c in sections.items()))
 
 
-def recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_docs: int = 10, depth: int = 3, min_words: int = 3) -> DataFrame:
+def recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_docs: int = 10, depth: int = 3) -> DataFrame:
     """Lines to drop: ``doc`` (hash of id and text) and ``lines`` (hashes of its lines).
 
     They are the lines of templates that occur in at least ``min_docs``
-    documents, but for the document with the smallest id. Repeated rows are one
+    documents, and long lines that occur in two, but for the document with the
+    smallest id. Repeated rows are one
     document; documents without an id come last.
     """
-    rows = settle(line_rows(docs, ident, text, depth, min_words))
+    rows = settle(line_rows(docs, ident, text, depth))
     sections = [f"s{i}" for i in range(SECTIONS)]
     busy = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("leaf")
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "doc")).alias("first")
+    long = rows.where("long")
+    copied = long.groupBy("line").agg(first, F.min("doc").alias("least"), F.max("doc").alias("most")).where("least != most")
+    copies = long.select("doc", "line").join(copied.select("line", F.col("first.doc").alias("owner")), "line").where(F.col("doc") != F.col("owner"))
     rows = rows.join(busy, "leaf", "left_semi")
     kinds = rows.groupBy("leaf", *sections).agg(F.count("*").alias("n"))
     models = kinds.groupBy("leaf").agg(F.max(F.struct("n", *sections)).alias("model"))
@@ -56,20 +74,19 @@ def recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     template = F.when(agreeing >= F.when(F.col("loose"), SECTIONS - 1).otherwise(SECTIONS), F.col("leaf")).otherwise(F.xxhash64("leaf", *sections))
     placed = settle(rows.join(models, "leaf").select("doc", "id", "line", template.alias("template")))
     users = placed.groupBy("template", "doc").agg(F.first("id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "doc")).alias("first")
     common = users.groupBy("template").agg(F.count("*").alias("n"), first).where(F.col("n") >= min_docs)
     dropped = placed.join(common.select("template", F.col("first.doc").alias("owner")), "template").where(F.col("doc") != F.col("owner"))
-    return dropped.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    return dropped.select("doc", "line").unionByName(copies.select("doc", "line")).groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_docs: int = 10, depth: int = 3, min_words: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", min_docs: int = 10, depth: int = 3) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     Every row stays, also one whose text is then empty. A null text stays null
-    and has no lines; lines of under ``min_words`` words always stay, as do
-    repeats of a line within the document that keeps it.
+    and has no lines; blank lines and short ones without a letter always stay, as
+    do repeats of a line within the document that keeps it.
     """
-    found = recurring_lines(docs, ident, text, min_docs, depth, min_words).withColumnsRenamed({"doc": "_doc", "lines": "_dropped"})
+    found = recurring_lines(docs, ident, text, min_docs, depth).withColumnsRenamed({"doc": "_doc", "lines": "_dropped"})
     keyed = docs.withColumn("_key", _document_key(ident, text))
     joined = keyed.join(found, keyed["_key"] == found["_doc"], "left")
     lines = F.split(text, "\n")
