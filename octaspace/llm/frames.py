@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,11 @@ from octaspace.session import checkpoint_dir
 PIECE_BYTES = 4_000_000
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A small file, such as a tokenizer's, from any file system that Spark reads."""
+    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+
+
 def append_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     """``batch`` with the columns of ``new`` at its end, in place of any of the same names."""
     keep = [i for i, name in enumerate(batch.schema.names) if name not in new]

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.llm import byte_bpe, decontaminate, html_text, line_templates, quality, repeats, secret_scan, simhash, vector_links, warc
-from octaspace.session import table_path
+from octaspace.llm import byte_bpe, decontaminate, html_text, line_templates, quality, repeats, secret_scan, simhash, token_counts, vector_links, warc
+from octaspace.session import storage_dir, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -102,3 +102,11 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Documents without the lines that recur across them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
+
+
+def counted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than 512 tokens; counts are kept for later runs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(docs, tokenizer, f"{storage_dir(spark)}/token_counts")
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
