@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from octaspace.functions.keys import KEY_DEPTH, add_zkey, all_finite, cell_parent, child_digit
@@ -64,15 +64,23 @@ def cell_geometry(index: DataFrame, cube: str = "cube") -> DataFrame:
     return cells.select(cube, *cell_box(cube))
 
 
+#: Of each digit from 0 to 7, the bit of each axis.
+GRID_BITS = {"gx": "01010101", "gy": "00110011", "gz": "00001111"}
+
+
+def grid_place(cell: str) -> list[Column]:
+    """Grid coordinates ``gx``, ``gy`` and ``gz`` of a cell: the bits of one axis in all digits, coarsest first."""
+    return [F.conv(F.concat(F.lit("0"), F.translate(cell, "01234567", b)), 2, 10).cast("long").alias(g) for g, b in GRID_BITS.items()]
+
+
 def cell_neighbours(counts: DataFrame, depth: int) -> DataFrame:
     """Face-adjacent cells of each cell in ``counts`` (``cell`` of ``depth`` digits, ``n``), with both populations.
 
     Each cell sends its count to the pairs it forms with its neighbours, so a
     pair knows both after one aggregation and the counts are read once.
     """
-    # The bits of one axis in all digits, coarsest first, are its grid coordinate.
-    bits = {"gx": "01010101", "gy": "00110011", "gz": "00001111"}
-    placed = counts.select("cell", "n", *[F.conv(F.translate("cell", "01234567", b), 2, 10).cast("long").alias(g) for g, b in bits.items()])
+    bits = GRID_BITS
+    placed = counts.select("cell", "n", *grid_place("cell"))
     moves = [F.struct(*[(F.col(g) + (step if g == axis else 0)).alias(g) for g in bits]) for axis in bits for step in (-1, 1)]
     near = placed.select("cell", "n", F.explode(F.array(*moves)).alias("to"))
     near = near.where(F.least("to.gx", "to.gy", "to.gz") >= 0).where(F.greatest("to.gx", "to.gy", "to.gz") < 2**depth)

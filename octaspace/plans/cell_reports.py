@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octaspace.operators import approx, cells, feed as feed_ops, histogram
+from octaspace.operators import approx, basins, cells, feed as feed_ops, histogram
 from octaspace.operators.cells import assign_cells as _assign
 from octaspace.plans.common import feed_positions, stored_points
 from octaspace.sources.tables import read_table
@@ -21,6 +21,11 @@ def cell_neighbours(spark: SparkSession, tables_dir: str, depth: int = 6) -> Dat
     return cells.cell_neighbours(cell_counts(spark, tables_dir, depth), depth)
 
 
+def density_basins(spark: SparkSession, tables_dir: str, depth: int = 6) -> DataFrame:
+    """The density peak that each occupied cell at ``depth`` belongs to, and how many positions its basin holds."""
+    return basins.density_basins(cell_counts(spark, tables_dir, depth))
+
+
 def rollup_cell_counts(spark: SparkSession, tables_dir: str, depth: int = 6) -> DataFrame:
     """Counts of every ancestor cell, derived from the depth-``depth`` histogram."""
     return histogram.rollup_cell_counts(feed_positions(spark, tables_dir), depth)
