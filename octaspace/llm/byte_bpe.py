@@ -21,12 +21,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from octaspace.llm.frames import append_columns, map_batches
+from octaspace.llm.frames import of_text, read_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of documents whose new pieces are merged together, and words remembered by a task.
-STRETCH_BYTES = 7_000_000
+#: Words remembered by a task.
 REMEMBERED_WORDS = 200_000
 #: Stands for the rank of a pair that never merges.
 NO_RANK = np.int32(2**31 - 1)
@@ -37,8 +36,7 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
     The vocabulary is a fixed file of the tokenizer, so the driver may hold it.
     """
-    rows = spark.read.format("binaryFile").load(path).select("content").collect()
-    return bytes(rows[0][0])
+    return read_file(spark, path)
 
 
 def token_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -114,6 +112,13 @@ def merge_pieces(pieces: list[bytes], table: MergeTable) -> tuple[bytes, np.ndar
     inner = np.flatnonzero(~gap[:-1] & ~gap[1:])
     pair[inner] = table.rank_of(ids[inner], ids[inner + 1])
 
+    def makes_lower(rank: int, at: np.ndarray) -> bool:
+        """Whether merging at any of ``at`` can make a pair that goes before the other ones of this rank."""
+        beside = np.unique(np.concatenate((ids[before[at]], ids[after[after[at]]], [rank])))
+        beside = beside[beside >= 0]
+        merged = np.full(len(beside), rank)
+        return bool((np.minimum(table.rank_of(merged, beside), table.rank_of(beside, merged)) < rank).any())
+
     index: dict[int, list[np.ndarray]] = defaultdict(list)
     for rank, places in _by_rank(pair[inner], inner):
         index[rank].append(places)
@@ -126,13 +131,20 @@ def merge_pieces(pieces: list[bytes], table: MergeTable) -> tuple[bytes, np.ndar
         at = at[pair[at] == rank]
         if not len(at):
             continue
-        # Of occurrences that touch, only the first of each run merges now.
         if len(at) > 1:
             previous = np.concatenate(([-2], at[:-1]))
-            touching = (after[previous] == at) | (after[after[previous]] == at)
+            touching = after[previous] == at
             touching[0] = False
-            later = at[touching]
-            at = at[~touching]
+            if makes_lower(rank, at):
+                # Of occurrences that touch, only the first of each run merges now.
+                touching[1:] |= after[after[previous[1:]]] == at[1:]
+                first = ~touching
+            else:
+                # Every second occurrence of a run merges, as those between share a token with them.
+                begins = np.flatnonzero(~touching)
+                first = (np.arange(len(at)) - begins[np.cumsum(~touching) - 1]) % 2 == 0
+            later = at[~first]
+            at = at[first]
         else:
             later = at[:0]
         gone = after[at]
@@ -156,7 +168,7 @@ def merge_pieces(pieces: list[bytes], table: MergeTable) -> tuple[bytes, np.ndar
         for new_rank, places in _by_rank(np.concatenate([right, left]), np.concatenate([at, preceding])):
             if new_rank not in index:
                 heapq.heappush(waiting, new_rank)
-            index[new_rank].append(np.sort(places))
+            index[new_rank].append(np.unique(places))
     live = ids >= 0
     kept = np.concatenate(([0], np.cumsum(live)))
     return ids[live].astype("<u4").tobytes(), 4 * np.append(kept[starts], kept[-1])
@@ -226,21 +238,18 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", pattern: str = S
     """
     spread = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_path))
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spread.value, pattern)
-        texts = [x or "" for x in batch.column(text).to_pylist()]
-        yield append_columns(batch, {ids: pa.array(encoder.encode_all(texts), pa.binary())})
+    def run(texts: list[bytes]) -> pa.Array:
+        return pa.array(_encoder(spread.value, pattern).encode_all([body.decode() for body in texts]), pa.binary())
 
-    return map_batches(docs, run, f"{ids} binary", limit=STRETCH_BYTES)
+    return docs.withColumn(ids, of_text(run, "binary")(text))
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that ``ids`` stand for in the binary column ``out`` (null ids: no bytes)."""
     spread = encoded.sparkSession.sparkContext.broadcast(read_ranks(encoded.sparkSession, rank_path))
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def run(encodings: list[bytes]) -> pa.Array:
         token = _tokens(spread.value).__getitem__
-        found = [b"".join(map(token, np.frombuffer(x or b"", dtype="<u4").tolist())) for x in batch.column(ids).to_pylist()]
-        yield append_columns(batch, {out: pa.array(found, pa.binary())})
+        return pa.array([b"".join(map(token, np.frombuffer(one, dtype="<u4").tolist())) for one in encodings], pa.binary())
 
-    return map_batches(encoded, run, f"{out} binary")
+    return encoded.withColumn(out, of_text(run, "binary")(ids))

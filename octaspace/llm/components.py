@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.frames import settle
+from octaspace.operators.graphs import connected
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,38 +25,6 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = above
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-
-
-def components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """One row per linked node: ``node`` and ``root``, the smallest node it can reach.
-
-    ``links`` holds pairs of longs in any order, repeated or not; pairs with a
-    null or of a node with itself are ignored. Alternating star contraction:
-    each node's larger neighbours are linked to its smallest neighbour, then
-    its smaller ones are, until every component is a star around its smallest
-    node. The number of links never grows, and a node with very many links is
-    only ever aggregated or joined, so no task holds its neighbours.
-    """
-    pairs = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-    now = settle(pairs.where((F.col(left).isNotNull()) & (F.col(right).isNotNull()) & (F.col("u") != F.col("v"))).distinct())
-    state = _state(now)
-    while state[0]:
-        both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        below = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(below, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
-        now = settle(small.select(F.col("e.u").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct())
-        before, state = state, _state(now)
-        if state == before:
-            break
-    return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
-        now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    )
-
-
 def named_components(nodes: DataFrame, links: DataFrame, node: str, first: str) -> DataFrame:
     """``node``, ``root`` and ``component_id`` of each row of ``nodes``.
 
@@ -64,7 +32,7 @@ def named_components(nodes: DataFrame, links: DataFrame, node: str, first: str)
     ``component_id`` is the smallest of these in the component, and null when no
     node there has one. ``links`` holds pairs ``a``, ``b`` of nodes.
     """
-    roots = components(links, "a", "b")
+    roots = connected(links)
     known = nodes.join(roots, nodes[node] == roots["node"], "left").select(nodes[node].alias("_node"), first, F.coalesce("root", nodes[node]).alias("root"))
     names = known.groupBy("root").agg(F.min(first).alias("component_id"))
     return known.join(names, "root").select(F.col("_node").alias(node), "root", "component_id")

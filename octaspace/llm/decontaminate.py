@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.frames import append_columns, joined, map_batches
+from octaspace.llm.frames import append_columns, joined, map_batches, of_text
 
 #: Text of the items in one block.
 BLOCK_BYTES = 2_000_000
@@ -139,5 +139,10 @@ def n_hit(spans: str = "hit_spans"):
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", size: int = 10) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item."""
-    found = find_passages(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), items, text="_text", size=size)
-    return found.where(F.size("hit_spans") == 0).select("_row.*")
+    source, context = docs, docs.sparkSession.sparkContext
+    for block in _blocks(items, "item_id", "text"):
+        counts = _word_counts(source, text, {word for _, words in block for word in words})
+        index = context.broadcast(WindowIndex(block, size, counts))
+        holds = of_text(lambda texts, index=index: pa.array([bool(index.value.find(words_of(body))[0]) for body in texts], pa.bool_()), "boolean")
+        docs = docs.where(~holds(text))
+    return docs

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from octaspace.session import checkpoint_dir
+from octaspace.sources.store import settle
+
+__all__ = ["added", "append_columns", "joined", "map_batches", "of_text", "pieces", "read_file", "runs", "settle", "tiles", "whole_groups"]
 
 #: Bytes of column data handed to an operator at once; one longer row is handed over alone.
 PIECE_BYTES = 4_000_000
@@ -66,6 +67,25 @@ def map_batches(df: DataFrame, run: Callable[[pa.RecordBatch], Iterator[pa.Recor
     return df.mapInArrow(over, T.StructType.fromDDL(ddl) if only else added(df.schema, ddl))
 
 
+def of_text(run: Callable[[list[bytes]], pa.Array], kind: str) -> Callable[[str], Column]:
+    """A function of a text column that gives ``run``'s value of type ``kind`` for each text in UTF-8.
+
+    Only the texts go to Python, about ``PIECE_BYTES`` at once, and only the
+    values come back; all other columns stay where they are. Null is an empty text.
+    """
+
+    @F.arrow_udf(kind)
+    def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = pieces(pa.RecordBatch.from_arrays([texts], names=["text"]))
+            found = [run(part.column(0).to_pylist()) for part in parts]
+            yield pa.concat_arrays(found) if found else run([])
+            # Workers outlive their tasks and share the executor's memory.
+            pa.default_memory_pool().release_unused()
+
+    return lambda text: over(F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by the integer column ``key``.
 
@@ -109,18 +129,6 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    It cuts lineage and keeps a result that several later steps read from being
-    computed again, also when an executor is lost.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def tiles(df: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     """Split the groups of ``key`` with over ``limit`` rows so that every pair of members still meets.
 

@@ -86,12 +86,14 @@ def drop_recurring_lines(docs: DataFrame, ident: str = "doc_id", text: str = "te
     and has no lines; blank lines and short ones without a letter always stay, as
     do repeats of a line within the document that keeps it.
     """
-    found = recurring_lines(docs, ident, text, min_docs, depth).withColumnsRenamed({"doc": "_doc", "lines": "_dropped"})
-    keyed = docs.withColumn("_key", _document_key(ident, text))
-    joined = keyed.join(found, keyed["_key"] == found["_doc"], "left")
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_dropped", F.xxhash64(line)))
-    changed = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    n_lines = F.when(F.col(text).isNull(), F.lit(0)).otherwise(F.size(lines))
-    n_dropped = F.when(F.col("_dropped").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
-    return joined.withColumns({"n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long"), text: changed}).drop("_key", "_doc", "_dropped")
+    found = recurring_lines(docs, ident, text, min_docs, depth).withColumnRenamed("lines", "dropped")
+    others = F.struct(*[c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]).alias("row")
+    joined = docs.select(others, F.col(text).alias("body"), _document_key(ident, text).alias("doc")).join(found, "doc", "left")
+    lines = F.split("body", "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
+    changed = F.when(F.col("dropped").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n"))
+    n_lines = F.when(F.col("body").isNull(), F.lit(0)).otherwise(F.size(lines))
+    n_dropped = F.when(F.col("dropped").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
+    new = {text: changed, "n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")}
+    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"]
+    return joined.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in order))

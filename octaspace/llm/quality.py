@@ -10,7 +10,6 @@ distance taken with a cached Cholesky factor.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octaspace.llm.frames import append_columns, map_batches
+from octaspace.llm.frames import of_text
 
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
@@ -67,12 +66,8 @@ def statistics(text: bytes) -> tuple[float, ...]:
 
 def with_statistics(docs: DataFrame, text: str = "text", out: str = "statistics") -> DataFrame:
     """``docs`` with the array ``out`` of the statistics of ``text`` (null: as an empty text)."""
-
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [statistics(x or b"") for x in batch.column(text).cast(pa.binary()).to_pylist()]
-        yield append_columns(batch, {out: pa.array(found, pa.list_(pa.float64()))})
-
-    return map_batches(docs, run, f"{out} array<double>")
+    found = of_text(lambda texts: pa.array(map(statistics, texts), pa.list_(pa.float64())), "array<double>")
+    return docs.withColumn(out, found(text))
 
 
 @dataclass
@@ -132,11 +127,11 @@ def score(docs: DataFrame, model: Discriminant, text: str = "text", out: str = "
     """``docs`` with the probability that ``text`` is good in the double ``out`` (null: as an empty text)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        values = np.array([statistics(x or b"") for x in batch.column(text).cast(pa.binary()).to_pylist()])
-        yield append_columns(batch, {out: pa.array(shared.value.probabilities(values))})
+    def run(texts: list[bytes]) -> pa.Array:
+        values = np.array([statistics(text) for text in texts]).reshape(-1, len(STATISTICS))
+        return pa.array(shared.value.probabilities(values))
 
-    return map_batches(docs, run, f"{out} double")
+    return docs.withColumn(out, of_text(run, "double")(text))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str = "text", label: str = "quality", fold: int = 5) -> Discriminant:

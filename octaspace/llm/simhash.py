@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octaspace.llm.components import local_roots, named_components
-from octaspace.llm.frames import append_columns, map_batches, settle, tiles, whole_groups
+from octaspace.llm.frames import of_text, settle, tiles, whole_groups
 
 SEED = 42
 #: Words hashed at once, and fingerprints compared with each other in one tile.
@@ -60,12 +60,10 @@ def fingerprint(text: bytes, size: int) -> int:
 def with_fingerprint(docs: DataFrame, text: str = "text", size: int = 4, out: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of ``text`` as a long in ``out`` (null and blank texts: zero)."""
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = batch.column(text).cast(pa.binary()).to_pylist()
-        found = np.array([fingerprint(x or b"", size) for x in texts], dtype=np.uint64)
-        yield append_columns(batch, {out: pa.array(found.view(np.int64))})
+    def run(texts: list[bytes]) -> pa.Array:
+        return pa.array(np.array([fingerprint(text, size) for text in texts], dtype=np.uint64).view(np.int64))
 
-    return map_batches(docs, run, f"{out} bigint")
+    return docs.withColumn(out, of_text(run, "bigint")(text))
 
 
 def indexed_positions(distance: int) -> list[tuple[int, ...]]:
@@ -157,6 +155,6 @@ def keep_one(docs: DataFrame, ident: str = "doc_id", text: str = "text", size: i
     groups = near_duplicates(docs, ident, text, size, distance)
     first = F.min(F.struct(F.col(ident).isNull().alias("n"), F.col(ident).alias("i"), F.col("text_hash").alias("h"))).alias("k")
     kept = groups.groupBy("root").agg(first).select(F.col("k.i").alias("_id"), F.col("k.h").alias("_hash")).distinct()
-    marked = docs.withColumn("_hash_of_text", F.xxhash64(text))
-    left = marked.join(kept, marked[ident].eqNullSafe(kept["_id"]) & (marked["_hash_of_text"] == kept["_hash"]), "left_semi")
-    return left.dropDuplicates([ident, "_hash_of_text"]).drop("_hash_of_text")
+    marked = docs.select(F.struct("*").alias("row"), F.col(ident).alias("own_id"), F.xxhash64(text).alias("own_hash"))
+    left = marked.join(kept, F.col("own_id").eqNullSafe(F.col("_id")) & (F.col("own_hash") == F.col("_hash")), "left_semi")
+    return left.dropDuplicates(["own_id", "own_hash"]).select("row.*")
