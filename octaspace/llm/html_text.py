@@ -26,6 +26,9 @@ WINDOW = 3
 SURGE = 80
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+#: The same for pages with many tags whose quotes are never closed: there a tag ends at the next ``>``.
+LOOSE_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)([^>]*)>", re.S | re.I)
+UNCLOSED = 10
 #: Elements whose content is raw text up to their own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title"}
 REMOVED = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "object", "audio", "video"}
@@ -133,8 +136,22 @@ def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, t
         if last is not None:
             end_from(last)
 
+    last = html.rfind(">")
+    unclosed = 0
+
+    def next_tag(at: int) -> re.Match | None:
+        nonlocal unclosed
+        while (at := html.find("<", at)) >= 0:
+            # Behind the last ``>`` only a comment can begin.
+            if at < last or html.startswith("<!--", at):
+                if tag := (TAG if unclosed < UNCLOSED else LOOSE_TAG).match(html, at):
+                    return tag
+                unclosed += html[at + 1 : at + 2].isalpha() or html[at + 1 : at + 2] == "/"
+            at += 1
+        return None
+
     before = 0
-    while tag := TAG.search(html, at):
+    while tag := next_tag(at):
         at = tag.end()
         holders.append(stack[-1][2] if stack else -1)
         closing, name = bool(tag[1]), (tag[2] or "").lower()

@@ -10,22 +10,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from octaspace.llm.frames import append_columns, map_batches
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: A named credential and its value, in wider forms than an assignment.
+#: A named credential up to its value, in wider forms than an assignment, and what ends a value.
 CONTEXT = re.compile(
-    r"""(pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\x20-]?key|credentials?|bearer)["']?\x20{0,3}(?:is|[:=]>?|\x20)\x20{0,3}(["']?)([^\s"']{8,})\2""",
+    r"""(pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\x20-]?key|credentials?|bearer)["']?\x20{0,3}(?:is|[:=]>?|\x20)\x20{0,3}(["']?)(?=[^\s"']{8})""",
     re.I | re.A,
 )
+VALUE_END = re.compile(r"""[\s"']|\Z""", re.A)
 
 #: One of these, in lower case, is in every text that ``ASSIGN`` or ``CONTEXT`` matches.
 NAMES = ("pass", "pwd", "secret", "token", "api", "credential", "bearer")
@@ -43,11 +43,14 @@ january february march april june july august september october november decembe
 computer internet network security private public service account company office google apple amazon windows linux temp
 demo sample please enter your here value string none null true false key pass word the and for with this that from not""".split()
 WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON)}
-#: Letters of the longest word that is looked up.
-LONGEST = 20
-#: A written word, and the documents that must hold it before it counts as known: so many, or one in so many.
-WORD = r"(?<![\p{L}\p{N}])\p{L}\p{Ll}{2,19}(?![\p{L}\p{N}])"
-LEAST_DOCS, SHARE = 5, 50_000
+#: The same words by their first three letters.
+BEGINNINGS = {word[:3]: [other for other in COMMON if other.startswith(word[:3])] for word in COMMON}
+#: A run of letters in one case that can be spoken, so that a list of ordinary words or names may hold it:
+#: up to three consonants before each vowel, where any letter but the consonants a-z counts as a vowel.
+CONSONANT, VOWEL = "[bcdfghjklmnpqrstvwxz]", "[^\\W\\d_bcdfghjklmnpqrstvwxz]"
+SPOKEN = re.compile(rf"(?:{CONSONANT}{{0,3}}{VOWEL}{{1,3}})+{CONSONANT}{{0,4}}")
+#: Letters of the shortest one, log10 of the words in such a list, and what each letter adds.
+SHORTEST, SPOKEN_COST, LETTER_COST = 4, 4.0, 0.05
 LEET = str.maketrans("430157$@!", "aeoistsai")
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
@@ -60,17 +63,8 @@ def _alphabet(value: str) -> int:
     return sum(size for pattern, size in classes if re.search(pattern, value))
 
 
-def word_costs(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """log10 of the guesses that each word needs: those of ``COMMON``, then the words of ``docs`` by their number of documents."""
-    least = max(LEAST_DOCS, docs.count() // SHARE)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()
-    ranked = sorted(counts, key=lambda row: (-row["n"], row["word"]))
-    return {row["word"]: math.log10(rank + 2) for rank, row in enumerate(ranked)} | WORD_COST
-
-
-def guess_cost(value: str, words: Mapping[str, float] = WORD_COST) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs, given the costs of ``words``."""
+def guess_cost(value: str) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs."""
     if not value:
         return 0.0
     single = math.log10(_alphabet(value))
@@ -82,11 +76,16 @@ def guess_cost(value: str, words: Mapping[str, float] = WORD_COST) -> float:
     lower = value.lower()
     plain = lower.translate(LEET) if len(lower) == len(value) else value
     for text, extra in ((lower, 0.3), (plain, 0.9)):
-        for start in range(len(text)):
-            for end in range(start + 3, min(start + LONGEST, len(text)) + 1):
-                cost = words.get(text[start:end])
-                if cost is not None:
-                    offer(start, end, cost + (extra if value[start:end] != text[start:end] else 0))
+        for start in range(len(text) - 2):
+            for word in BEGINNINGS.get(text[start : start + 3], ()):
+                if text.startswith(word, start):
+                    end = start + len(word)
+                    offer(start, end, WORD_COST[word] + (extra if value[start:end] != word else 0))
+    for found in SPOKEN.finditer(lower):
+        start, end = found.span()
+        written = value[start:end]
+        if end - start >= SHORTEST and (written[1:].islower() or written.isupper()):
+            offer(start, end, SPOKEN_COST + LETTER_COST * (end - start))
     for found in DATE.finditer(value):
         offer(*found.span(), math.log10(365 * 60) if len(found[0]) > 4 else math.log10(120))
     for found in REPEAT.finditer(value):
@@ -105,21 +104,23 @@ def guess_cost(value: str, words: Mapping[str, float] = WORD_COST) -> float:
     return best[-1]
 
 
-def _costly(text: str, least_cost: float, words: Mapping[str, float]) -> Iterator[tuple[str, int, int]]:
+def _costly(text: str, least_cost: float) -> Iterator[tuple[str, int, int]]:
     """Costly values beside the names of credentials; each name is looked at, also one within the value of another."""
-    at = priced = 0
+    at = priced = end = 0
     while found := CONTEXT.search(text, at):
-        at = found.end(1)
-        start, end = found.span(3)
-        # A value that starts with a name and its own value is no value, and the end of a priced one is part of it.
-        if end == priced or CONTEXT.match(text, start):
+        at, start = found.end(1), found.end()
+        if start >= end:
+            end = VALUE_END.search(text, start).start()
+        # A quote before the value stands behind it too. A value that starts with a name and its own value is
+        # no value, and the end of a priced one is part of it.
+        if not text.startswith(found[2], end) or end == priced or CONTEXT.match(text, start):
             continue
         priced = end
-        if guess_cost(found[3], words) >= least_cost:
+        if guess_cost(text[start:end]) >= least_cost:
             yield "costly", start, end
 
 
-def find_secrets(text: str | None, least_cost: float = LEAST_COST, words: Mapping[str, float] = WORD_COST) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are fixed shapes; ``costly`` are values in
@@ -131,22 +132,18 @@ def find_secrets(text: str | None, least_cost: float = LEAST_COST, words: Mappin
     spans = []
     if any(name in lower for name in NAMES):
         spans += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
-        spans += _costly(text, least_cost, words)
+        spans += _costly(text, least_cost)
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def with_secrets(docs: DataFrame, text: str = "text", out: str = "secrets") -> DataFrame:
-    """``docs`` with the array ``out`` of the spans of ``find_secrets`` (null and empty texts: none); repeated rows stay.
-
-    Words are priced by their frequency in ``docs``, which are read once more for it.
-    """
-    words = word_costs(docs, text)
+    """``docs`` with the array ``out`` of the spans of ``find_secrets`` (null and empty texts: none); repeated rows stay."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(x, words=words)] for x in batch.column(text).to_pylist()]
+        found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(x)] for x in batch.column(text).to_pylist()]
         yield append_columns(batch, {out: pa.array(found, kind)})
 
     return map_batches(docs, run, f"{out} array<struct<kind:string,start:bigint,end:bigint>>")

@@ -1,5 +1,6 @@
 """Web pages, archives and vectors. All pages are made up for the tests."""
 
+import time
 import gzip
 import hashlib
 
@@ -138,3 +139,11 @@ def test_vector_links_equal_all_pairs(spark, size, monkeypatch):
     for ident, *_ in odd:
         assert (got[ident]["n_links"], got[ident]["component_id"], got[ident]["kept"]) == (0, ident, True)
     assert vector_links.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "x ', "<!", "<div <p '"])
+def test_many_unclosed_tags(part):
+    began = time.monotonic()
+    for end in ("", ">there</article>"):
+        assert html_text.main_text("<article>hello" + part * (1_000_000 // len(part)) + end).startswith("hello")
+    assert time.monotonic() - began < 30
