@@ -25,7 +25,8 @@ from octaspace.llm.frames import of_text, read_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words remembered by a task.
+#: Bytes of documents whose new pieces are merged together, and words remembered by a task.
+STRETCH_BYTES = 2_000_000
 REMEMBERED_WORDS = 200_000
 #: Stands for the rank of a pair that never merges.
 NO_RANK = np.int32(2**31 - 1)
@@ -106,8 +107,8 @@ def merge_pieces(pieces: list[bytes], table: MergeTable) -> tuple[bytes, np.ndar
     gap[0] = True
     gap[starts + lengths] = True
     ids[gap] = -1
-    after = np.arange(1, total + 1, dtype=np.int64)
-    before = np.arange(-1, total - 1, dtype=np.int64)
+    after = np.arange(1, total + 1, dtype=np.int32)
+    before = np.arange(-1, total - 1, dtype=np.int32)
     pair = np.full(total, NO_RANK, dtype=np.int32)
     inner = np.flatnonzero(~gap[:-1] & ~gap[1:])
     pair[inner] = table.rank_of(ids[inner], ids[inner + 1])
@@ -241,7 +242,7 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", pattern: str = S
     def run(texts: list[bytes]) -> pa.Array:
         return pa.array(_encoder(spread.value, pattern).encode_all([body.decode() for body in texts]), pa.binary())
 
-    return docs.withColumn(ids, of_text(run, "binary")(text))
+    return docs.withColumn(ids, of_text(run, "binary", STRETCH_BYTES)(text))
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:

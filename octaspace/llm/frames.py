@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from octaspace.sources.store import settle
 
-__all__ = ["added", "append_columns", "joined", "map_batches", "of_text", "pieces", "read_file", "runs", "settle", "tiles", "whole_groups"]
+__all__ = ["added", "append_columns", "joined", "map_batches", "of_text", "pieces", "read_file", "release_memory", "runs", "settle", "tiles", "whole_groups"]
 
 #: Bytes of column data handed to an operator at once; one longer row is handed over alone.
 PIECE_BYTES = 4_000_000
@@ -23,6 +24,15 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
+def release_memory() -> None:
+    """Give free memory back to the system: workers outlive their tasks and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    # Only some C libraries keep freed memory and have this call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def append_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     """``batch`` with the columns of ``new`` at its end, in place of any of the same names."""
     keep = [i for i, name in enumerate(batch.schema.names) if name not in new]
@@ -61,27 +71,25 @@ def map_batches(df: DataFrame, run: Callable[[pa.RecordBatch], Iterator[pa.Recor
         for batch in batches:
             for part in pieces(batch, limit):
                 yield from run(part)
-            # Workers outlive their tasks and share the executor's memory.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return df.mapInArrow(over, T.StructType.fromDDL(ddl) if only else added(df.schema, ddl))
 
 
-def of_text(run: Callable[[list[bytes]], pa.Array], kind: str) -> Callable[[str], Column]:
+def of_text(run: Callable[[list[bytes]], pa.Array], kind: str, limit: int = PIECE_BYTES) -> Callable[[str], Column]:
     """A function of a text column that gives ``run``'s value of type ``kind`` for each text in UTF-8.
 
-    Only the texts go to Python, about ``PIECE_BYTES`` at once, and only the
+    Only the texts go to Python, about ``limit`` bytes at once, and only the
     values come back; all other columns stay where they are. Null is an empty text.
     """
 
     @F.arrow_udf(kind)
     def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = pieces(pa.RecordBatch.from_arrays([texts], names=["text"]))
+            parts = pieces(pa.RecordBatch.from_arrays([texts], names=["text"]), limit)
             found = [run(part.column(0).to_pylist()) for part in parts]
             yield pa.concat_arrays(found) if found else run([])
-            # Workers outlive their tasks and share the executor's memory.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return lambda text: over(F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
 
