@@ -106,8 +106,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, ident: str = "doc_
         return spark.read.schema(CACHE_SCHEMA).parquet(folder).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
     # One row stands for all with its content. Rows are told apart by their ids, so
-    # many copies do not meet in one task, and few misses are broadcast by Spark.
-    missing = rows.join(known(), "content", "left_anti").groupBy("content").agg(F.min("pick").alias("pick"))
+    # many copies do not meet in one task. Stored misses have a known size: when they
+    # are few, Spark broadcasts them and no text is shuffled.
+    missing = settle(rows.join(known(), "content", "left_anti").groupBy("content").agg(F.min("pick").alias("pick")))
     texts = docs.select(content, pick, body.alias("body")).join(missing, ["content", "pick"], "left_semi").dropDuplicates(["content", "pick"]).select("content", "body")
     shared = spark.sparkContext.broadcast(model)
 
