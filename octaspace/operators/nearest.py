@@ -70,7 +70,7 @@ def nearest(probes: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
     if deepest is None:
         return asked.select("probe_id", F.lit(1).alias("rank"), F.col("probe_id").alias("id"), F.col("p_x").alias("distance")).limit(0)
     one = Window.partitionBy("probe_id")
-    # The root may be a leaf; it is met like any other cell, below nothing.
+    # The root may be a leaf; every probe meets this one row first, like any other cell.
     open_cells = asked.withColumns({"above": F.lit(""), "limit": F.lit(float("inf"))})
     arrived = None
     for depth in range(0, deepest + 1, STRIDE):
