@@ -525,3 +525,16 @@ p AS (SELECT id, run_id, epoch_us(observed_at) AS t, x, y, z FROM positions WHER
 pairs AS (SELECT a.id AS id_a, b.id AS id_b, sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2)) AS apart
   FROM p a JOIN p b ON a.run_id = b.run_id AND a.id < b.id AND abs(a.t - b.t) <= 600000000 AND abs(a.x - b.x) <= 0.021)
 SELECT id_a, id_b, count(*) AS contacts, min(apart) AS closest FROM pairs WHERE apart <= 0.02 GROUP BY ALL"""
+
+# Times of over three days without a reading; null ends those that last.
+STREAM_SILENT_PARTICLES = f"""WITH {POSITIONS},
+steps AS (SELECT id, observed_at AS silent_since, lead(observed_at) OVER (PARTITION BY id ORDER BY observed_at) AS resumed_at FROM positions)
+SELECT * FROM steps
+WHERE epoch_us(coalesce(resumed_at, (SELECT max(observed_at) FROM positions))) - epoch_us(silent_since) > 259200000000"""
+
+# Probes and the readings within 0.05 and ten minutes of them that arrived within three days.
+STREAM_PROBE_READINGS = f"""WITH {POSITIONS},
+pairs AS (SELECT probe_id, seq, id, sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2)) AS distance
+  FROM positions p JOIN (SELECT * FROM probe_points WHERE {FINITE}) q ON abs(epoch_us(observed_at) - epoch_us(asked_at)) <= 600000000
+  WHERE epoch_us(received_at) - epoch_us(observed_at) <= 259200000000)
+SELECT * FROM pairs WHERE distance <= 0.05"""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from octaspace.plans import reference_sql as R
+from octaspace.sources.schemas import FEED_SCHEMA
 from octaspace.sources.store import committed_versions
 from octaspace.streaming import jobs
 
@@ -94,3 +95,47 @@ def test_stream_windowed_counts_are_closed_windows(spark, landing, sf0001):
         assert r["window_end"] > r["window_start"]
         # A closed window never counts more than the batch answer (late rows may be dropped).
         assert r["n"] <= exact[(r["window_start"], r["cell"])]
+
+
+def test_stream_silent_particles(spark, landing, sf0001):
+    want = rows_of_duck(duck(sf0001), R.STREAM_SILENT_PARTICLES)
+    assert any(row[2] is None for row in want) and any(row[2] for row in want)
+    assert_same(rows_of_spark(jobs.stream_silent_particles(spark, landing, files_per_batch=1)), want)
+    assert_same(rows_of_spark(jobs.stream_silent_particles(spark, landing, files_per_batch=1)), want)
+
+
+def test_late_readings_change_a_silence(spark):
+    """Made-up readings: day 20 shows the silence from day 1, then late ones of days 9 and 12 split it."""
+    folder = tempfile.mkdtemp(prefix="octaspace-landing-")
+
+    def land(number, days):
+        at = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in days]
+        rows = [(1, 0.5, 0.5, 0.5, None, t, t, t.day, None) for t in at]
+        path = f"{folder}/written-{number}"
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(path)
+        part = [n for n in os.listdir(path) if n.endswith(".parquet")][0]
+        shutil.copy(os.path.join(path, part), os.path.join(folder, f"point_feed-{number}.parquet"))
+        found = jobs.stream_silent_particles(spark, folder).selectExpr("day(silent_since)", "day(resumed_at)").collect()
+        return sorted(tuple(row) for row in found)
+
+    assert land(0, [1]) == []
+    assert land(1, [20]) == [(1, 20)]
+    assert land(2, [9, 12]) == [(1, 9), (12, 20)]
+
+
+@pytest.mark.parametrize("ahead", ["feed", "probes"])
+def test_stream_probe_readings(spark, landing, sf0001, ahead):
+    """Either stream may be ahead, and a run without new files adds nothing."""
+    folder = tempfile.mkdtemp(prefix="octaspace-landing-")
+    feed = [(os.path.join(landing, n), n) for n in sorted(os.listdir(landing)) if n.startswith("point_feed-") and n[11].isdigit()]
+    probes = [(os.path.join(sf0001, "probe_points.parquet"), "probe_points.parquet")]
+    want = rows_of_duck(duck(sf0001), R.STREAM_PROBE_READINGS.replace("0.05", "0.3"))
+    assert want
+    first, second = (feed, probes) if ahead == "feed" else (probes, feed)
+    for source, name in first[:2]:
+        shutil.copy(source, os.path.join(folder, name))
+    jobs.stream_probe_readings(spark, folder, distance=0.3, files_per_batch=1)
+    for source, name in first[2:] + second:
+        shutil.copy(source, os.path.join(folder, name))
+    for _ in range(2):
+        assert_same(rows_of_spark(jobs.stream_probe_readings(spark, folder, distance=0.3, files_per_batch=1)), want)
