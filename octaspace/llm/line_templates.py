@@ -31,7 +31,7 @@ FIELD = rf"(?<![^\s{UNSPACED}])[^\s0-9{UNSPACED}]*[0-9][^\s{UNSPACED}]*"
 
 
 #: What counts as a word in expectations: a run of letters, or one letter of these scripts.
-WORD = rf"[\p{{L}}&&[{SCRIPTS}]]|[\p{{L}}&&[^{SCRIPTS}]]+"
+WORD = rf"[a-z[\p{{L}}&&[^{SCRIPTS}]]]+|\p{{L}}"
 
 
 def _document_key(ident: str, text: str) -> Column:
