@@ -112,7 +112,7 @@ def cell_transitions(points: DataFrame, depth: int = 4) -> DataFrame:
     return per_id.groupBy("from_cell", "to_cell").agg(F.sum("c").cast("long").alias("moves"), F.count(F.lit(1)).alias("particles"))
 
 
-def _with_previous(points: DataFrame) -> DataFrame:
+def with_previous(points: DataFrame) -> DataFrame:
     """``id`` and the readings ``now`` and ``before`` it, null for the first of an id.
 
     A reading has ``observed_at``, x, y and z; of several at one time only that
@@ -135,7 +135,7 @@ def _distance(a: str, b: str):
 def trajectory_lengths(points: DataFrame) -> DataFrame:
     """Per id: positions, first and last observation, path length, displacement and top speed (per second)."""
     seconds = (F.unix_micros("now.observed_at") - F.unix_micros("before.observed_at")) / 1e6
-    steps = _with_previous(points).withColumn("step", _distance("now", "before")).withColumn("speed", F.col("step") / seconds)
+    steps = with_previous(points).withColumn("step", _distance("now", "before")).withColumn("speed", F.col("step") / seconds)
     per_id = steps.groupBy("id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.min("now").alias("first"),
@@ -164,7 +164,7 @@ def trajectory_snapshots(points: DataFrame, every_us: int = 86_400_000_000) -> D
     # The first reading of an id only counts for its own time.
     first = F.coalesce(before - F.pmod(before, every) + every, now + F.pmod(-now, every))
     last = now - F.pmod(now, every)
-    times = _with_previous(points).withColumns({"from": first, "to": last}).where(F.col("from") <= F.col("to"))
+    times = with_previous(points).withColumns({"from": first, "to": last}).where(F.col("from") <= F.col("to"))
     placed = times.select("id", "now", "before", F.explode(F.sequence("from", "to", every)).alias("at"))
     share = (at - before) / (now - before)
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from octaspace.operators import clusters, nearest, regions
-from octaspace.plans.common import stored_points
+from octaspace.operators import clusters, nearest, passes, regions, trajectories
+from octaspace.plans.common import feed_positions, stored_points
 from octaspace.session import storage_dir
+from octaspace.sources.store import settle
 from octaspace.sources.tables import read_table, usable
 
 
@@ -37,3 +38,10 @@ def search_regions(spark: SparkSession, tables_dir: str, reach: float | None = N
         stored = regions.store_by_cell(spark, stored_points(spark, tables_dir), storage_dir(spark))
     probes = usable(read_table(spark, tables_dir, "probe_points"))
     return regions.points_around(probes, stored, mean_spacing(stored) / 2 if reach is None else reach)
+
+
+def trajectory_passes(spark: SparkSession, tables_dir: str, reach: float | None = None) -> DataFrame:
+    """Particles whose path passed each probe's place; ``reach`` is half the mean spacing of all readings if not given."""
+    moves = settle(trajectories.with_previous(feed_positions(spark, tables_dir)))
+    probes = usable(read_table(spark, tables_dir, "probe_points"))
+    return passes.passes(passes.path_steps(moves), probes, mean_spacing(moves) / 2 if reach is None else reach)

@@ -538,3 +538,17 @@ pairs AS (SELECT probe_id, seq, id, sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) +
   FROM positions p JOIN (SELECT * FROM probe_points WHERE {FINITE}) q ON abs(epoch_us(observed_at) - epoch_us(asked_at)) <= 600000000
   WHERE epoch_us(received_at) - epoch_us(observed_at) <= 259200000000)
 SELECT * FROM pairs WHERE distance <= 0.05"""
+
+# Paths within reach of a probe: each step against each probe, entered where the distance first equals the reach.
+TRAJECTORY_PASSES = f"""WITH {_TRACK},
+steps AS (SELECT id, t, coalesce(t0, t) AS t0, coalesce(x0, x) AS x0, coalesce(y0, y) AS y0, coalesce(z0, z) AS z0, x, y, z FROM track),
+pairs AS (SELECT s.id, probe_id, t0, t - t0 AS took, 0.5 * pow((SELECT count(*) FROM track), -1.0 / 3) AS r,
+  pow(s.x - x0, 2) + pow(s.y - y0, 2) + pow(s.z - z0, 2) AS dd, pow(q.x - x0, 2) + pow(q.y - y0, 2) + pow(q.z - z0, 2) AS qq,
+  (s.x - x0) * (q.x - x0) + (s.y - y0) * (q.y - y0) + (s.z - z0) * (q.z - z0) AS dq
+  FROM steps s, (SELECT * FROM probe_points WHERE {FINITE}) q),
+least_far AS (SELECT *, CASE WHEN dd = 0 THEN 0 ELSE greatest(0, least(1, dq / dd)) END AS u FROM pairs),
+near AS (SELECT *, sqrt(greatest(qq - 2 * u * dq + u * u * dd, 0)) AS apart FROM least_far)
+SELECT probe_id, id, min(apart) AS closest,
+  make_timestamp(min(t0 + CASE WHEN qq <= r * r OR dd = 0 THEN 0
+    ELSE took * (dq - sqrt(greatest(dq * dq - dd * (qq - r * r), 0))) / dd END)::BIGINT) AT TIME ZONE 'UTC' AS first_at
+FROM near WHERE apart <= r GROUP BY ALL"""
