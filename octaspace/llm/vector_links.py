@@ -2,10 +2,10 @@
 
 Unit vectors are rotated by a fixed random rotation and cut into blocks of few
 dimensions. Two vectors within a squared distance ``b`` are within the block's
-share of ``b``, in proportion to its dimensions, in at least one block. Each
-block is joined on a grid over its first two dimensions: a vector has one home
-cell there and also visits every cell that its range touches. Vectors that meet
-are compared in the block, and those within its budget exactly.
+share of ``b``, in proportion to its dimensions, in at least one block. The
+vectors of a label meet in tiles. There each block is joined by a sweep along its
+first dimension, and the vectors that are near in a block are compared exactly.
+So a vector is sent once to each tile, however many others it is near to.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octaspace.llm.components import local_roots, named_components
-from octaspace.llm.frames import map_batches, runs, settle, tiles, whole_groups
+from octaspace.llm.frames import release_memory, runs, settle, tiles, whole_groups
 
 BLOCK = 8
-CELL = 0.3
-#: Vectors compared with each other in one tile.
-TILE_ROWS = 2_000
-#: Room for rounding in squared distances of unit vectors.
-SLACK = 1e-9
+#: Vectors of a part; those of a label that fit it meet in one tile, else every two parts do.
+TILE_ROWS = 32_000
+#: Room for rounding in squared distances of unit vectors, in double and in single precision.
+SLACK, COARSE_SLACK = 1e-9, 1e-5
+#: Distances held at once in a sweep, pairs compared exactly at once, and pairs held before they are summed up.
+SWEEP, EXACT, HELD = 4_000_000, 50_000, 1_000_000
 
 
 @lru_cache(maxsize=8)
@@ -49,97 +50,96 @@ def _budgets(size: int, budget: float) -> np.ndarray:
     return budget * np.diff(np.append(starts, size)) / size + SLACK
 
 
-def _units(values: list[bytes]) -> np.ndarray:
-    found = np.frombuffer(b"".join(values), dtype=np.float64).reshape(len(values), -1)
+def _units(vectors: pa.ChunkedArray) -> np.ndarray:
+    found = vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _postings(nodes: DataFrame, budget: float) -> DataFrame:
-    """A row for each cell a vector touches in each block."""
-
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        values = batch.column("values").to_pylist()
-        sizes = np.array([len(v) // 8 for v in values])
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            turned = _rotated(_units([values[i] for i in rows]))
-            parts = []
-            for block, (start, part) in enumerate(zip(_blocks(size), _budgets(size, budget))):
-                reach = np.sqrt(part) + SLACK
-                plane = np.pad(turned[:, start : start + 2], ((0, 0), (0, max(0, start + 2 - size))))
-                home = np.floor(plane / CELL).astype(np.int64)
-                low, high = (np.floor((plane + d) / CELL).astype(np.int64) for d in (-reach, reach))
-                for dx in range(int((high - low)[:, 0].max()) + 1):
-                    for dy in range(int((high - low)[:, 1].max()) + 1):
-                        cell = low + (dx, dy)
-                        near = np.flatnonzero((cell <= high).all(axis=1))
-                        parts.append((near, np.full(len(near), block), cell[near], (cell == home).all(axis=1)[near]))
-            at, blocks, cells, homes = (np.concatenate(x) for x in zip(*parts))
-            taken = batch.take(pa.array(rows[at]))
-            yield pa.RecordBatch.from_arrays(
-                [*(taken.column(c) for c in ("node", "label", "weight", "values")), pa.array(blocks), pa.array(cells[:, 0]), pa.array(cells[:, 1]), pa.array(homes)],
-                names=["node", "label", "weight", "values", "block", "x", "y", "home"],
-            )
-
-    ddl = "node bigint, label string, weight bigint, values binary, block bigint, x bigint, y bigint, home boolean"
-    touched = map_batches(nodes.select("node", "label", "weight", "values"), run, ddl, only=True, limit=1_000_000)
-    cell = F.xxhash64("label", F.length("values"), "block", "x", "y").alias("cell")
-    return touched.select(cell, "block", "home", "node", "weight", "values")
-
-
-def _close_pairs(units: np.ndarray, block: int, home: np.ndarray, part: np.ndarray, across: bool, least: float, budget: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (visitor, host at home) of one tile with a cosine of at least ``least``, each found in its first near block only."""
-    size = units.shape[1]
-    turned, starts, budgets = _rotated(units), _blocks(size), _budgets(size, budget)
-    here = turned[:, starts[block] : starts[block] + BLOCK]
-    hosts = np.flatnonzero(home)
-    squares = (here**2).sum(axis=1)
-    apart = squares[:, None] + squares[hosts] - 2 * here @ here[hosts].T
-    left, right = np.nonzero(apart <= budgets[block] + SLACK)
-    right = hosts[right]
-    valid = (left != right) & ((part[left] != part[right]) | (not across))
-    left, right = left[valid], right[valid]
-    found = []
-    for at in range(0, len(left), 50_000):
-        a, b = left[at : at + 50_000], right[at : at + 50_000]
-        near = np.add.reduceat((turned[a] - turned[b]) ** 2, starts, axis=1) <= budgets
-        same = near[:, block] & (near.argmax(axis=1) == block)
-        a, b = a[same], b[same]
-        exact = np.einsum("ij,ij->i", units[a], units[b]) >= least
-        found.append((a[exact], b[exact]))
-    if not found:
-        return left, right
-    return tuple(np.concatenate(x) for x in zip(*found))
+def _near_in_block(here: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, each once, within a squared distance of ``budget`` or a little more."""
+    order = np.argsort(here[:, 0])
+    line, rows = here[order, 0], here[order].astype(np.float32)
+    half = (rows**2).sum(axis=1) / 2
+    ends = np.searchsorted(line, line + np.sqrt(budget) + SLACK, side="right")
+    at = 0
+    while at < len(rows):
+        stop = min(len(rows), at + max(1, min(512, SWEEP // int(ends[at] - at))))
+        end = ends[stop - 1]
+        # |a - b|^2 <= budget, solved for the product.
+        least = half[at:stop, None] - np.float32((budget + COARSE_SLACK) / 2)
+        found = np.flatnonzero(rows[at:stop] @ rows[at:end].T - half[at:end] >= least)
+        left, right = np.divmod(found, end - at)
+        once = right > left
+        yield order[at + left[once]], order[at + right[once]]
+        at = stop
+
+
+def _close_pairs(units: np.ndarray, part: np.ndarray, across: bool, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one tile with a cosine of at least ``least``, each once: in the first block in which it is near."""
+    size, budget = units.shape[1], 2 - 2 * least
+    turned, budgets = _rotated(units), _budgets(size, budget)
+    blocks = [turned[:, start : start + BLOCK] for start in _blocks(size)]
+    for block, here in enumerate(blocks):
+        for left, right in _near_in_block(here, budgets[block]):
+            if across:
+                apart = part[left] != part[right]
+                left, right = left[apart], right[apart]
+            for start in range(0, len(left), EXACT):
+                a, b = left[start : start + EXACT], right[start : start + EXACT]
+                for other in range(block + 1):
+                    near = ((blocks[other][a] - blocks[other][b]) ** 2).sum(axis=1) <= budgets[other]
+                    kept = near if other == block else ~near
+                    a, b = a[kept], b[kept]
+                exact = np.einsum("ij,ij->i", units[a], units[b]) >= least
+                if exact.any():
+                    yield a[exact], b[exact]
+
+
+def _summed(pairs: Iterator[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of the links of each row, and the first row that they lead to."""
+    count = len(weights)
+    total, root = np.zeros(count), np.arange(count)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add() -> None:
+        nonlocal total, root
+        a, b = (np.concatenate(x) for x in zip(*held))
+        total = total + np.bincount(a, weights[b], minlength=count) + np.bincount(b, weights[a], minlength=count)
+        root = local_roots(count, np.concatenate((np.arange(count), a)), np.concatenate((root, b)))
+        held.clear()
+
+    for pair in pairs:
+        held.append(pair)
+        if sum(len(a) for a, _ in held) >= HELD:
+            add()
+    if held:
+        add()
+    return total.astype(np.int64), root
 
 
 def _links(nodes: DataFrame, least: float) -> DataFrame:
     """Per node and tile: the weight of its links there, and a node that it is connected to."""
-    budget = 2 - 2 * least
-    met = tiles(_postings(nodes, budget), "cell", "node", TILE_ROWS)
+    met = tiles(nodes.select(F.xxhash64("label", F.size("v")).alias("group"), "node", "weight", "v"), "group", "node", TILE_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile", 5_000):
-            keys, nodes, weights, part, other, block, home = (
-                table.column(c).to_numpy() for c in ("tile", "node", "weight", "part", "other", "block", "home")
-            )
-            values = table.column("values")
+            keys, nodes, weights, part, other = (table.column(c).to_numpy() for c in ("tile", "node", "weight", "part", "other"))
             for start, end in zip(*runs(keys)):
-                if end - start < 2 or not home[start:end].any():
+                if end - start < 2:
                     continue
-                units = _units(values.slice(start, end - start).to_pylist())
+                units = _units(table.column("v").slice(start, end - start))
                 across = bool(part[start] != other[start])
-                a, b = _close_pairs(units, int(block[start]), home[start:end].astype(bool), part[start:end], across, least, budget)
-                if len(a):
-                    count = end - start
-                    root = local_roots(count, a, b)
-                    total = np.bincount(a, weights[start:end][b], minlength=count).astype(np.int64)
-                    linked = np.union1d(a, b)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (nodes[start:end][linked], nodes[start:end][root[linked]], total[linked])], names=["a", "b", "n"]
-                    )
+                total, root = _summed(_close_pairs(units, part[start:end], across, least), weights[start:end])
+                linked = np.flatnonzero(total)
+                if len(linked):
+                    here = nodes[start:end]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (here[linked], here[root[linked]], total[linked])], names=["a", "b", "n"])
+            release_memory()
 
-    chosen = met.select("tile", "part", "other", "block", "home", "node", "weight", "values")
-    return chosen.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a bigint, b bigint, n bigint")
+    # A tile is much work for few bytes, so small partitions are not put together.
+    spread = 4 * nodes.sparkSession.sparkContext.defaultParallelism
+    chosen = met.select("tile", "part", "other", "node", "weight", "v")
+    return chosen.repartition(spread, "tile").sortWithinPartitions("tile").mapInArrow(run, "a bigint, b bigint, n bigint")
 
 
 def near_duplicate_vectors(vectors: DataFrame, ident: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98) -> DataFrame:
@@ -152,17 +152,15 @@ def near_duplicate_vectors(vectors: DataFrame, ident: str = "vec_id", vector: st
     their own. ``component_id`` is the smallest id that links lead to, and
     ``kept`` tells whether it is the row's own (never for a row without an id).
     """
-    rows = vectors.select(F.col(ident).alias("_id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("v"))
+    # Single precision stays as it is until vectors are compared: half the bytes to move.
+    kind = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(ident).alias("_id"), F.col(label).cast("string").alias("label"), F.col(vector).cast(kind).alias("v"))
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("label").isNotNull() & F.col("v").isNotNull() & ~bad & F.exists("v", lambda x: x != 0)
     keyed = rows.withColumn("node", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "v")))
 
-    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        packed = [np.array(v, dtype=np.float64).tobytes() for v in batch.column("v").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "label", "weight", "first")), pa.array(packed, pa.binary())], names=["node", "label", "weight", "first", "values"])
-
     distinct = keyed.where(F.col("node").isNotNull()).groupBy("node").agg(F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("weight"), F.min("_id").alias("first"))
-    nodes = settle(map_batches(distinct, pack, "node bigint, label string, weight bigint, first bigint, values binary", only=True))
+    nodes = settle(distinct)
     found = settle(_links(nodes, least))
     named = named_components(nodes, found, "node", "first").select("node", "component_id")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

@@ -141,6 +141,28 @@ def test_vector_links_equal_all_pairs(spark, size, monkeypatch):
     assert vector_links.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_are_sent_once_to_a_tile(spark):
+    """However many of their blocks are near to those of others."""
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((5, 64)).repeat(40, axis=0) + 0.05 * draw.standard_normal((200, 64))
+    table = spark.createDataFrame([(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    read = spark.sparkContext.accumulator(0)
+    whole = vector_links.whole_groups
+
+    def counted(batches, *args):
+        for found in whole(batches, *args):
+            read.add(found.num_rows)
+            yield found
+
+    vector_links.whole_groups = counted
+    try:
+        got = vector_links.near_duplicate_vectors(table).collect()
+    finally:
+        vector_links.whole_groups = whole
+    assert read.value == 200
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(39, 40 * i) for i in range(5)}
+
+
 @pytest.mark.parametrize("part", ["<a ", '<a "x ', "<!", "<div <p '"])
 def test_many_unclosed_tags(part):
     began = time.monotonic()
