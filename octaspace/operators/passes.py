@@ -22,6 +22,15 @@ def _length(a: list[Column]) -> Column:
     return F.sqrt(_dot(a, a))
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, computed once a row.
+
+    A filter on a plain column moves below it and repeats all that it is made of,
+    which makes generated code too long to be compiled.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def path_steps(moves: DataFrame) -> DataFrame:
     """``id``, the ends ``a`` and ``b`` of each step and its times ``t0`` and ``t1`` in microseconds.
 
@@ -55,7 +64,8 @@ def passes(steps: DataFrame, places: DataFrame, reach: float) -> DataFrame:
         beside = F.when(start.between(low, high), 0.0).otherwise(2.0)
         enter.append(F.coalesce(F.least(*at), beside))
         leave.append(F.coalesce(F.greatest(*at), F.lit(1.0)))
-    inside = steps.withColumns({"enter": F.greatest(*enter), "leave": F.least(*leave)}).where("enter <= leave")
+    # Dealt anew, so that an id which stays among many places is not left to one task.
+    inside = _once(steps.repartition("id", "t0"), enter=F.greatest(*enter), leave=F.least(*leave)).where("enter <= leave")
     parts = F.ceil((F.col("leave") - F.col("enter")) * _length(move) / width)
     cut = inside.withColumn("parts", F.greatest(parts, F.lit(1))).withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), "parts")))
     share = (F.col("leave") - F.col("enter")) / F.col("parts")
@@ -67,14 +77,18 @@ def passes(steps: DataFrame, places: DataFrame, reach: float) -> DataFrame:
         p, q = (start + by * end for end in ends)
         span = [F.floor((F.least(p, q) - room) / width), F.floor((F.greatest(p, q) + room) / width)]
         near = near.withColumn(f"b{c}", F.explode(F.sequence(*span)))
-    boxed = places.select("probe_id", F.struct("x", "y", "z").alias("place"), *(F.floor(F.col(c) / width).alias(f"b{c}") for c in "xyz"))
-    met = near.select("id", "a", "b", "t0", "t1", "bx", "by", "bz").join(boxed, ["bx", "by", "bz"])
-    offset = [F.col("place")[c] - start for c, start in zip("xyz", a)]
+    boxed = places.select("probe_id", *(F.col(c).alias(f"p{c}") for c in "xyz"), *(F.floor(F.col(c) / width).alias(f"b{c}") for c in "xyz"))
+    # Plain columns: what a step has once is not made again for each place it meets.
+    flat = near.select("id", "t0", "t1", *(p.alias(f"a{c}") for c, p in zip("xyz", a)), *(m.alias(f"m{c}") for c, m in zip("xyz", move)), "bx", "by", "bz")
+    start, move, place = ([F.col(f"{kind}{c}") for c in "xyz"] for kind in "amp")
+    met = flat.join(boxed, ["bx", "by", "bz"])
+    offset = [p - s for p, s in zip(place, start)]
     # Share of the step at which the endless line through it is closest.
     on_line = F.coalesce(_dot(offset, move) / F.nullif(_dot(move, move), F.lit(0.0)), F.lit(0.0))
-    met = met.withColumn("on_line", on_line).withColumn("on_step", F.greatest(F.least("on_line", F.lit(1.0)), F.lit(0.0)))
-    apart = {name: _length([o - m * F.col(at) for o, m in zip(offset, move)]) for name, at in (("closest", "on_step"), ("beside", "on_line"))}
-    close = met.withColumns(apart).where(F.col("closest") <= reach)
+    met = _once(met, on_line=on_line)
+    on_step = F.greatest(F.least("on_line", F.lit(1.0)), F.lit(0.0))
+    close = met.withColumn("closest", _length([o - m * on_step for o, m in zip(offset, move)])).where(F.col("closest") <= reach)
+    close = close.withColumn("beside", _length([o - m * F.col("on_line") for o, m in zip(offset, move)]))
     lead = F.sqrt(F.greatest(reach * reach - F.col("beside") * F.col("beside"), F.lit(0.0))) / F.nullif(_length(move), F.lit(0.0))
     first = F.greatest(F.least(F.col("on_line") - F.coalesce(lead, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
     timed = close.withColumn("at", F.col("t0") + F.round(first * (F.col("t1") - F.col("t0"))).cast("long"))

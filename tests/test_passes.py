@@ -37,3 +37,18 @@ def test_passes_between_readings(spark):
     entered = 0.5 - math.sqrt(0.1**2 - 0.05**2)
     assert abs(found[1]["s"] - at[0].timestamp() - 36000 * entered) <= 1 and found[2]["s"] == at[0].timestamp()
     assert passes.passes(steps, places.limit(0), 0.1).count() == 0
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark):
+    """Java interprets methods of more than 8000 bytes, which takes many times as long."""
+    points = spark.createDataFrame([(1, 1, dt.datetime(2026, 3, 2), 0.5, 0.5, 0.5)], "id long, seq long, observed_at timestamp, x double, y double, z double")
+    places = spark.createDataFrame([(7, 0.5, 0.55, 0.5)], "probe_id long, x double, y double, z double")
+    steps = passes.path_steps(trajectories.with_previous(points))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = passes.passes(steps, places, 0.1)._jdf.queryExecution().executedPlan()
+        found = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+        sizes = [found.apply(i)._3().maxMethodCodeSize() for i in range(found.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) < 8000, sizes
