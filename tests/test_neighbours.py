@@ -72,6 +72,16 @@ def test_nearest_points_equal_a_full_ranking(spark, points, cloud, k):
     assert nearest.nearest(probes.limit(0), points, k).count() == 0
 
 
+def test_first_limits_hold_enough_points_but_not_many(spark):
+    pick, k = random.Random(8), 5
+    places = {i: tuple(pick.random() for _ in range(3)) for i in range(3000)}
+    filed, cells = nearest._tree(spark.createDataFrame([(i, *p) for i, p in places.items()], POINTS), 32)
+    asked = spark.createDataFrame([(i, *places[i]) for i in range(0, 3000, 60)], "probe_id bigint, p_x double, p_y double, p_z double")
+    limits = nearest._first_limits(asked, filed, cells, cells.agg(F.max("depth")).first()[0], k).collect()
+    within = [sum(apart(places[r["probe_id"]], p) <= r["limit"] * (1 + 1e-9) for p in places.values()) for r in limits]
+    assert len(within) == 50 and min(within) >= k and sorted(within)[25] < 100
+
+
 def test_boxes_around_probes_and_single_boxes(spark, points, cloud):
     stored = regions.store_by_cell(spark, points, storage_dir(spark), "test_points_by_cell")
     places = [(0.5, 0.5, 0.5), (0.0, 0.0, 0.0), (-2.5, 7.0, 1e7), (1e30, 0.0, -3.0), (0.9, 0.9, 0.9)]
