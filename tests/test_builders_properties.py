@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from octaspace.functions.keys import add_zkey
+from octaspace.operators import builders
 from octaspace.operators.builders import index_adaptive, index_adaptive_and_bounded, index_bottom_up, index_bounded
 from octaspace.operators.cells import coarsen_cells, refine_cells
 from octaspace.plans import run_jobs, stored_index_reports
@@ -169,3 +170,18 @@ def test_key_checking_jobs_compile(spark, sf001, strict_codegen):
 
 def test_probe_lookup_compiles(spark, sf001, strict_codegen):
     stored_index_reports.locate_probes(spark, sf001).write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize("groups", [[], ["run"]])
+def test_counts_have_far_fewer_keys_than_points(spark, monkeypatch, groups):
+    points = spark.range(20000).select("id", (F.col("id") % 2).alias("run"), *[F.rand(i).alias(c) for i, c in enumerate("xyz")]).checkpoint()
+    counted, count = [], builders._stage_counts
+
+    def noted(*args):
+        found = count(*args)
+        counted.append(found.count())
+        return found
+
+    monkeypatch.setattr(builders, "_stage_counts", noted)
+    index = builders.index_bottom_up(points, 1000, 10, groups)
+    assert index.count() == 20000 and 0 < sum(counted) < 10000
