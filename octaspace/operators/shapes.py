@@ -8,36 +8,44 @@ are then read from the counts of the split cells and their children.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from octaspace.functions.keys import MAX_DEPTH, add_zkey
-from octaspace.session import checkpoint_dir
+from octaspace.operators.builders import STAGES
+from octaspace.sources.store import settle
 
-#: Tree levels counted in one pass over the points.
-LEVELS_AT_ONCE = 10
 
-
-def split_counts(keyed: DataFrame, last: int, least: int | Column, groups: Sequence[str] = (), group_last: Column | None = None) -> DataFrame:
+def split_counts(
+    keys: Callable[[int], DataFrame], last: int, least: int | Column, groups: Sequence[str] = (), group_last: Column | None = None
+) -> DataFrame:
     """Points per part of every cell at depths 0..``last`` that holds more than ``least``, and of the root.
 
-    ``keyed`` has the counting key ``_key`` and the refinement key ``_fine`` of
-    each point. A part is the points of cell ``node`` that share the next digit
-    of both: ``next`` (empty below the last level) and ``digit``. ``n`` is its
-    size, ``n_node`` that of the cell and ``n_next`` that of the child cell that
-    the counting key leads to. A cell has at most 64 parts.
+    ``keys(end)`` gives the first ``end`` digits of each point's counting key
+    ``_key`` and refinement key ``_fine``. A part is the points of cell ``node``
+    that share the next digit of both: ``next`` (empty below the last level) and
+    ``digit``. ``n`` is its size, ``n_node`` that of the cell and ``n_next`` that
+    of the child cell that the counting key leads to. A cell has at most 64 parts.
 
     With ``groups``, columns without nulls, each group of points is counted on its
     own; ``least`` and ``group_last``, its own last depth, may then be among them.
+
+    Levels are counted in stages, each for the points of cells that are still
+    overfull. The upper stages are short, so their keys are, and each count
+    stands for many points.
     """
     ends = F.lit(last) if group_last is None else group_last
-    rows = keyed.select(*groups, *[F.coalesce(c, F.lit("")).alias(c) for c in ("_key", "_fine")])
-    found = None
-    for first in range(0, last + 1, LEVELS_AT_ONCE):
-        end = min(first + LEVELS_AT_ONCE, last + 1)
-        cut = rows.where(ends >= first).select(*groups, F.left("_key", F.lit(end)).alias("_key"), F.left("_fine", F.lit(end)).alias("_fine"))
+    stages = [(first, min(final, last) + 1) for first, final in STAGES if first <= last]
+    found = crowded = None
+    for first, end in stages:
+        rows = keys(end).where(ends >= first).select(*groups, *[F.coalesce(c, F.lit("")).alias(c) for c in ("_key", "_fine")])
+        if crowded is not None:
+            rows = rows.withColumn("_cell", F.left("_key", F.lit(first))).join(crowded, [*groups, "_cell"], "left_semi")
+        digits = F.least(F.lit(end), ends + 1)
+        cut = rows.select(*groups, F.left("_key", digits).alias("_key"), F.left("_fine", digits).alias("_fine"))
         cells = cut.groupBy(*groups, "_key", "_fine").agg(F.count(F.lit(1)).alias("n"))
         levels = cells.select("*", F.explode(F.sequence(F.lit(first), F.least(F.lit(end - 1), ends))).alias("d"))
         after = F.col("d") + 1
@@ -55,20 +63,27 @@ def split_counts(keyed: DataFrame, last: int, least: int | Column, groups: Seque
                 "n_next": F.sum("n").over(Window.partitionBy(*groups, "node", "next")),
             }
         ).where((F.length("node") == 0) | (F.col("n_node") > least))
-        if last >= LEVELS_AT_ONCE:
-            # The next levels are counted for points of overfull cells only.
-            checkpoint_dir(keyed.sparkSession)
-            sizes = sizes.checkpoint()
+        if len(stages) > 1:
+            sizes = settle(sizes)
         found = sizes if found is None else found.unionByName(sizes)
         if end <= last:
             deeper = sizes.where((F.length("node") == end - 1) & (F.col("n_next") > least) & (ends >= end))
-            if deeper.isEmpty():
+            # Written, so that Spark knows its size and joins it without shuffling the points.
+            crowded = settle(deeper.select(*groups, F.concat("node", "next").alias("_cell")).distinct())
+            if crowded.isEmpty():
                 break
-            crowded = deeper.select(*groups, F.concat("node", "next").alias("_cell")).distinct()
-            rows = rows.withColumn("_cell", F.left("_key", F.lit(end))).join(crowded, [*groups, "_cell"], "left_semi").drop("_cell")
     return found
 
 
+def _refinement_keys(points: DataFrame, end: int) -> DataFrame:
+    return add_zkey(points, "_key", end, absolute=True).withColumn("_fine", F.col("_key"))
+
+
+def _bottom_up_keys(points: DataFrame, max_levels: int | str, end: int) -> DataFrame:
+    # Digits of the refinement key are the same at any depth.
+    return add_zkey(add_zkey(points, "_key", max_levels, first=end), "_fine", end, absolute=True)
+
+
 def _top_down_cell(capacity: Column, max_levels: Column) -> Column:
     depth = F.length("node")
     settled = (F.col("n_next") <= capacity) | (depth == max_levels - 1)
@@ -101,12 +116,11 @@ def cell_sizes(
     down = {name: depth for name, depth in down.items() if name in strategies}
     if down:
         deepest = max(down.values())
-        keyed = add_zkey(points.select("x", "y", "z"), "_key", max(deepest, 1), absolute=True)
-        parts = split_counts(keyed.select("_key", F.col("_key").alias("_fine")), max(deepest, 1) - 1, least)
+        parts = split_counts(partial(_refinement_keys, points.select("x", "y", "z")), max(deepest, 1) - 1, least)
         found.append((parts, [(name, _top_down_cell(capacity, F.lit(depth))) for name, depth in down.items()]))
     if "bottom_up" in strategies:
-        keyed = add_zkey(add_zkey(points.select("x", "y", "z"), "_key", max_levels), "_fine", max_levels + 1, absolute=True)
-        found.append((split_counts(keyed, max_levels, least), [("bottom_up", _bottom_up_cell(capacity, F.lit(max_levels)))]))
+        parts = split_counts(partial(_bottom_up_keys, points.select("x", "y", "z"), max_levels), max_levels, least)
+        found.append((parts, [("bottom_up", _bottom_up_cell(capacity, F.lit(max_levels)))]))
     rows = None
     for parts, cells in found:
         each = F.inline(F.array(*[F.struct(F.lit(name).alias("strategy"), cell.alias("cell")) for name, cell in cells]))
@@ -133,13 +147,9 @@ def requested_cell_sizes(points: DataFrame, requests: DataFrame) -> DataFrame:
         deepest = builds.agg(F.max("last")).first()[0]
         if deepest is None:
             continue
-        keyed = points.select("scope", "x", "y", "z").join(builds, "scope")
-        if upward:
-            keyed = add_zkey(keyed.withColumn("_below", F.col("max_levels") + 1), "_key", "max_levels")
-            keyed = add_zkey(keyed, "_fine", "_below", absolute=True)
-        else:
-            keyed = add_zkey(keyed, "_key", deepest + 1, absolute=True).withColumn("_fine", F.col("_key"))
-        parts = split_counts(keyed, deepest, F.col("least"), [*same, "least", "last"], F.col("last")).drop("least", "last")
+        scoped = points.select("scope", "x", "y", "z").join(builds, "scope")
+        keys = partial(_bottom_up_keys, scoped, "max_levels") if upward else partial(_refinement_keys, scoped)
+        parts = split_counts(keys, deepest, F.col("least"), [*same, "least", "last"], F.col("last")).drop("least", "last")
         cell = (_bottom_up_cell if upward else _top_down_cell)(F.col("max_node_size"), F.col("max_levels"))
         part = parts.join(wanted, same).select("request_id", cell.alias("cell"), "n").where(F.col("cell").isNotNull())
         found = part if found is None else found.unionByName(part)

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from octaspace.functions.keys import add_zkey
 from octaspace.operators import builders, cells, shapes
 
 CAPACITIES = (1, 3, 20)
@@ -61,6 +62,29 @@ def test_requested_cells_equal_those_of_single_builds(spark):
     assert shapes.requested_cell_sizes(scoped, requests.limit(0)).count() == 0
 
 
+def test_deep_keys_are_made_only_while_cells_are_overfull(spark):
+    points = _points(spark).checkpoint()
+    ends = []
+
+    def keys(end):
+        ends.append(end)
+        return add_zkey(points, "_key", end, absolute=True).withColumn("_fine", F.col("_key"))
+
+    # The 60 close points still share a cell at depth 5, the 25 equal ones at any depth.
+    shapes.split_counts(keys, 29, 100)
+    assert ends == [5]
+    ends.clear()
+    shapes.split_counts(keys, 29, 24)
+    assert ends == [5, 8, 11, 21, 30]
+
+
+def test_first_digits_equal_those_of_the_whole_key(spark):
+    points = _points(spark).withColumn("levels", F.lit(27))
+    for depth, first in ((27, 5), ("levels", 5), ("levels", 22)):
+        rows = add_zkey(add_zkey(points, "whole", depth), "cut", depth, first=first).select("whole", "cut").collect()
+        assert all(r["cut"] == r["whole"][:first] for r in rows)
+
+
 def test_neighbours_at_the_coarsest_and_deepest_levels(spark):
     def found(depth, *rows):
         counts = spark.createDataFrame(list(rows), "cell string, n long")
